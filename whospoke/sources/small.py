@@ -1,0 +1,20 @@
+"""Broadcasting dimension tables only behind a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension table is broadcast only when it has at most this many rows.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The row count is measured (a cheap job over a dimension table), so the
+    broadcast has a proven size bound; a larger table falls back to a
+    shuffle join that Spark plans (and AQE may still re-plan at run time).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
