@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _plain(x: float) -> str | None:
@@ -29,7 +30,7 @@ def _fixed(x: float, decimals: int) -> str | None:
     return f"{float(x):.{decimals}f}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def shortest_decimal(values: pd.Series) -> pd.Series:
     """Shortest plain decimal that reads back as the same double (93.7, not 93.700)."""
     return values.map(_plain)
@@ -38,7 +39,7 @@ def shortest_decimal(values: pd.Series) -> pd.Series:
 def fixed_decimals(values: Column, decimals: int) -> Column:
     """Text with exactly ``decimals`` digits after the point."""
 
-    @F.pandas_udf("string")
+    @F.pandas_udf(T.StringType())
     def _fmt(v: pd.Series) -> pd.Series:
         return v.map(lambda x: _fixed(x, decimals))
 
