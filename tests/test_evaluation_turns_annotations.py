@@ -46,3 +46,28 @@ def test_trial_summary_numbers(spark, data_dir):
     out = evaluation.summarize_trials(spark, data_dir)
     numeric = [c for c in out.columns if not c.endswith("_text")]
     assert_same(out.select(*numeric), data_dir, evaluation.SUMMARIZE_TRIALS_SQL)
+
+
+FILE_CASES = []
+
+
+def _file_cases():
+    from whospoke.plans import catalog, files
+
+    return [
+        (files.scan_audio_files, files.SCAN_AUDIO_FILES_SQL),
+        (files.scan_labeled_clips, files.SCAN_LABELED_CLIPS_SQL),
+        (files.parse_filename_labels, files.PARSE_FILENAME_LABELS_SQL),
+        (files.filter_speakers, files.FILTER_SPEAKERS_SQL),
+        (files.clip_tree_to_manifest, files.CLIP_TREE_TO_MANIFEST_SQL),
+        (catalog.ingest_recordings_validated, catalog.INGEST_RECORDINGS_VALIDATED_SQL),
+        (catalog.resume_from_latest_checkpoint, catalog.RESUME_FROM_LATEST_CHECKPOINT_SQL),
+        (catalog.drop_missing_audio, catalog.DROP_MISSING_AUDIO_SQL),
+    ]
+
+
+@pytest.mark.parametrize("data_dir", data_dirs("sf0.01", "odd"))
+@pytest.mark.parametrize("idx", range(8))
+def test_file_and_catalog_jobs(spark, idx, data_dir):
+    job, sql = _file_cases()[idx]
+    assert_same(job(spark, data_dir), data_dir, sql)

@@ -31,13 +31,29 @@ def _fixed(x: float, decimals: int) -> str | None:
 
 
 @F.pandas_udf(T.StringType())
-def shortest_decimal(values: pd.Series) -> pd.Series:
-    """Shortest plain decimal that reads back as the same double (93.7, not 93.700)."""
+def _shortest(values: pd.Series) -> pd.Series:
     return values.map(_plain)
 
 
+def shortest_decimal(values: Column | str) -> Column:
+    """Shortest plain decimal that reads back as the same double (93.7, not 93.700)."""
+    _ship()
+    return _shortest(values)
+
+
+def _ship() -> None:
+    from pyspark.sql import SparkSession
+
+    from whospoke.session import ship_package
+
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def fixed_decimals(values: Column, decimals: int) -> Column:
     """Text with exactly ``decimals`` digits after the point."""
+    _ship()
 
     @F.pandas_udf(T.StringType())
     def _fmt(v: pd.Series) -> pd.Series:
@@ -48,4 +64,5 @@ def fixed_decimals(values: Column, decimals: int) -> Column:
 
 def mean_pm_std(mean: Column, std: Column, decimals: int) -> Column:
     """'mean ± std' with both rounded to ``decimals`` places."""
+    _ship()
     return F.concat(fixed_decimals(mean, decimals), F.lit(" ± "), fixed_decimals(std, decimals))
