@@ -1,0 +1,2 @@
+"""Audio jobs: decoding, resampling, slicing, fixed-length waveforms, speaker
+features, diarization and the end-to-end recording-to-timeline pipeline."""

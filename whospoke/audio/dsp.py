@@ -1,0 +1,147 @@
+"""Small numpy helpers run inside Spark tasks: WAV codec, mixing, resampling, features.
+
+Each function works on one clip's samples; Spark partitions the clips and
+calls them batch by batch through Arrow (see :mod:`whospoke.audio.ops`).
+"""
+
+from __future__ import annotations
+
+import io
+import wave
+
+import numpy as np
+
+MODEL_RATE = 16_000
+N_MELS = 16
+FEATURE_DIM = 2 * N_MELS
+FRAME = 400      # 25 ms at 16 kHz
+HOP = 160        # 10 ms at 16 kHz
+N_FFT = 512
+
+
+def decode_wav(data: bytes) -> tuple[int, int, np.ndarray]:
+    """PCM WAV bytes to (rate, channels, float32 samples interleaved by frame)."""
+    with wave.open(io.BytesIO(data), "rb") as w:
+        rate, channels, width = w.getframerate(), w.getnchannels(), w.getsampwidth()
+        raw = w.readframes(w.getnframes())
+    if width == 2:
+        x = np.frombuffer(raw, dtype="<i2").astype(np.float32) / 32768.0
+    elif width == 1:
+        x = (np.frombuffer(raw, dtype=np.uint8).astype(np.float32) - 128.0) / 128.0
+    elif width == 4:
+        x = np.frombuffer(raw, dtype="<i4").astype(np.float32) / 2147483648.0
+    else:
+        raise ValueError(f"unsupported sample width {width}")
+    return rate, channels, x
+
+
+def encode_wav(samples: np.ndarray, rate: int, channels: int = 1) -> bytes:
+    """Float samples in [-1, 1] (interleaved by frame) to 16-bit PCM WAV bytes."""
+    pcm = np.clip(np.asarray(samples, dtype=np.float64), -1.0, 1.0)
+    pcm = (pcm * 32767.0).round().astype("<i2")
+    buf = io.BytesIO()
+    with wave.open(buf, "wb") as w:
+        w.setnchannels(channels)
+        w.setsampwidth(2)
+        w.setframerate(rate)
+        w.writeframes(pcm.tobytes())
+    return buf.getvalue()
+
+
+def to_mono(samples: np.ndarray, channels: int) -> np.ndarray:
+    """Average interleaved channels."""
+    if channels <= 1:
+        return np.asarray(samples, dtype=np.float32)
+    frames = len(samples) // channels
+    return np.asarray(samples[: frames * channels], dtype=np.float32).reshape(frames, channels).mean(axis=1)
+
+
+def resample(x: np.ndarray, rate: int, target: int = MODEL_RATE) -> np.ndarray:
+    """Band-limited resampling by truncating or zero-padding the spectrum."""
+    if rate == target or len(x) == 0:
+        return np.asarray(x, dtype=np.float32)
+    n_out = int(round(len(x) * target / rate))
+    spec = np.fft.rfft(x)
+    keep = n_out // 2 + 1
+    out = np.zeros(keep, dtype=complex)
+    m = min(keep, len(spec))
+    out[:m] = spec[:m]
+    return (np.fft.irfft(out, n=n_out) * (n_out / len(x))).astype(np.float32)
+
+
+def _mel_filters(rate: int = MODEL_RATE, n_fft: int = N_FFT, n_mels: int = N_MELS) -> np.ndarray:
+    def hz_to_mel(f):
+        return 2595.0 * np.log10(1.0 + f / 700.0)
+
+    def mel_to_hz(m):
+        return 700.0 * (10 ** (m / 2595.0) - 1.0)
+
+    mels = np.linspace(hz_to_mel(60.0), hz_to_mel(rate / 2 * 0.95), n_mels + 2)
+    bins = np.floor((n_fft + 1) * mel_to_hz(mels) / rate).astype(int)
+    fb = np.zeros((n_mels, n_fft // 2 + 1))
+    for i in range(n_mels):
+        lo, mid, hi = bins[i], bins[i + 1], max(bins[i + 2], bins[i + 1] + 1)
+        fb[i, lo:mid] = (np.arange(lo, mid) - lo) / max(mid - lo, 1)
+        fb[i, mid:hi] = (hi - np.arange(mid, hi)) / max(hi - mid, 1)
+    return fb
+
+
+_FILTERS = _mel_filters()
+_WINDOW = np.hanning(FRAME)
+
+
+def log_mel(x: np.ndarray) -> np.ndarray:
+    """Log-mel energies, one row per 10 ms frame (16 kHz input)."""
+    x = np.asarray(x, dtype=np.float64)
+    if len(x) < FRAME:
+        x = np.pad(x, (0, FRAME - len(x)))
+    n = 1 + (len(x) - FRAME) // HOP
+    idx = np.arange(FRAME)[None, :] + HOP * np.arange(n)[:, None]
+    frames = x[idx] * _WINDOW
+    power = np.abs(np.fft.rfft(frames, n=N_FFT)) ** 2
+    return np.log(power @ _FILTERS.T + 1e-10)
+
+
+def embed(x: np.ndarray) -> np.ndarray:
+    """Fixed-length speaker representation: mean and deviation of log-mel energies."""
+    m = log_mel(x)
+    return np.concatenate([m.mean(axis=0), m.std(axis=0)]).astype(np.float32)
+
+
+def voiced_windows(x: np.ndarray, rate: int, window_ms: int, threshold_db: float = -35.0) -> np.ndarray:
+    """Boolean per window: its energy is within ``threshold_db`` of the loudest window."""
+    step = max(1, rate * window_ms // 1000)
+    n = len(x) // step
+    if n == 0:
+        return np.zeros(0, dtype=bool)
+    energy = (np.asarray(x[: n * step], dtype=np.float64).reshape(n, step) ** 2).mean(axis=1)
+    db = 10 * np.log10(energy + 1e-12)
+    return db > db.max() + threshold_db
+
+
+def cluster(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """Agglomerative (average-link, cosine) clustering; labels 0..k-1 by first appearance."""
+    n = len(vectors)
+    if n == 0:
+        return np.zeros(0, dtype=int)
+    v = vectors - vectors.mean(axis=0)
+    v = v / (np.linalg.norm(v, axis=1, keepdims=True) + 1e-9)
+    groups = [[i] for i in range(n)]
+    cents = [v[i].copy() for i in range(n)]
+    while len(groups) > 1:
+        c = np.stack(cents)
+        c = c / (np.linalg.norm(c, axis=1, keepdims=True) + 1e-9)
+        sim = c @ c.T
+        np.fill_diagonal(sim, -np.inf)
+        i, j = np.unravel_index(np.argmax(sim), sim.shape)
+        if sim[i, j] < threshold:
+            break
+        i, j = min(i, j), max(i, j)
+        size_i, size_j = len(groups[i]), len(groups[j])
+        cents[i] = (cents[i] * size_i + cents[j] * size_j) / (size_i + size_j)
+        groups[i] += groups[j]
+        del groups[j], cents[j]
+    labels = np.empty(n, dtype=int)
+    for g, members in enumerate(sorted(groups, key=min)):
+        labels[members] = g
+    return labels

@@ -1,0 +1,171 @@
+"""Audio operators as Spark jobs.
+
+Bytes are decoded once per file inside ``mapInPandas`` (Arrow batches, small
+batch sizes because a file is large); slicing and fixed-length padding are
+built-in array expressions; features and diarization run numpy on executors.
+Waveforms are never shuffled: everything that joins or groups works on file
+paths, times and feature vectors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from whospoke.audio import dsp
+from whospoke.session import ship_package
+
+DECODED = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("sample_rate", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()),
+    T.StructField("n_frames", T.LongType()),
+    T.StructField("duration_ms", T.LongType()),
+    T.StructField("samples", T.ArrayType(T.FloatType())),
+    T.StructField("error", T.StringType()),
+])
+
+Decoder = Callable[[bytes], tuple[int, int, np.ndarray]]
+
+
+def read_audio(spark, root: str, glob: str = "*.{wav,flac}") -> DataFrame:
+    """``binaryFile`` scan of audio under ``root`` (recursive): path and content."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", glob).load(root)
+            .select(F.regexp_replace("path", "^file:", "").alias("path"), "content"))
+
+
+def decode(files: DataFrame, decoder: Decoder = dsp.decode_wav) -> DataFrame:
+    """Decode ``content`` into interleaved float samples at the file's own rate.
+
+    Files the decoder cannot read (other codecs, broken headers, empty files)
+    keep their row with null samples and the reason in ``error``.
+    """
+    ship_package(files.sparkSession)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    rate, ch, x = decoder(bytes(content))
+                    frames = len(x) // max(ch, 1)
+                    rows.append((path, rate, ch, frames, int(frames * 1000 // rate), x, None))
+                except Exception as exc:  # a bad file must not fail the job
+                    rows.append((path, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(rows, columns=[f.name for f in DECODED.fields])
+
+    return files.select("path", "content").mapInPandas(run, DECODED)
+
+
+@F.pandas_udf(T.ArrayType(T.FloatType()))
+def _mono_16k(samples: pd.Series, channels: pd.Series, rate: pd.Series) -> pd.Series:
+    out = []
+    for x, ch, r in zip(samples, channels, rate):
+        if x is None:
+            out.append(None)
+            continue
+        out.append(dsp.resample(dsp.to_mono(np.asarray(x), int(ch)), int(r), dsp.MODEL_RATE))
+    return pd.Series(out)
+
+
+def resample_mono(decoded: DataFrame) -> DataFrame:
+    """Average channels and resample to the model's 16 kHz; adds ``wave``."""
+    ship_package(decoded.sparkSession)
+    return decoded.withColumn("wave", _mono_16k("samples", "channels", "sample_rate"))
+
+
+def slice_ms(wave: Column, start_ms: Column, end_ms: Column, rate: int = dsp.MODEL_RATE) -> Column:
+    """Samples of ``[start_ms, end_ms)``; a range past the end is cut at the end."""
+    first = (start_ms * F.lit(rate) / F.lit(1000)).cast("int")
+    length = ((end_ms - start_ms) * F.lit(rate) / F.lit(1000)).cast("int")
+    return F.slice(wave, first + F.lit(1), F.greatest(length, F.lit(0)))
+
+
+def fixed_length(wave: Column, n: int, normalise: bool = False) -> Column:
+    """Truncate to ``n`` samples and zero-pad on the right; optionally zero mean, unit variance."""
+    cut = F.slice(wave, 1, n)
+    padded = F.concat(cut, F.array_repeat(F.lit(0.0).cast("float"), F.lit(n) - F.size(cut)))
+    if not normalise:
+        return padded
+    mean = F.aggregate(padded, F.lit(0.0), lambda a, x: a + x) / F.lit(float(n))
+    var = F.aggregate(padded, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / F.lit(float(n))
+    return F.transform(padded, lambda x: ((x - mean) / F.sqrt(var + F.lit(1e-7))).cast("float"))
+
+
+@F.pandas_udf(T.ArrayType(T.FloatType()))
+def _embed(waves: pd.Series) -> pd.Series:
+    return pd.Series([None if w is None or len(w) == 0 else dsp.embed(np.asarray(w)) for w in waves])
+
+
+def embed(df: DataFrame, wave_col: str = "wave") -> DataFrame:
+    """Adds ``features``: a fixed-length speaker representation of each waveform."""
+    ship_package(df.sparkSession)
+    return df.withColumn("features", _embed(wave_col))
+
+
+def window_embeddings(decoded: DataFrame, window_ms: int = 1000) -> DataFrame:
+    """Per recording: embeddings of its voiced fixed windows (the diarizer's input).
+
+    Computed where the file was decoded, so only small vectors leave the task.
+    """
+    ship_package(decoded.sparkSession)
+    schema = T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("window_idx", T.IntegerType()),
+        T.StructField("start_ms", T.LongType()), T.StructField("end_ms", T.LongType()),
+        T.StructField("features", T.ArrayType(T.FloatType()))])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path, wave in zip(pdf["path"], pdf["wave"]):
+                if wave is None:
+                    continue
+                x = np.asarray(wave)
+                voiced = dsp.voiced_windows(x, dsp.MODEL_RATE, window_ms)
+                step = dsp.MODEL_RATE * window_ms // 1000
+                for i in np.flatnonzero(voiced):
+                    rows.append((path, int(i), int(i * window_ms), int((i + 1) * window_ms),
+                                 dsp.embed(x[i * step:(i + 1) * step])))
+            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+
+    return decoded.select("path", "wave").mapInPandas(run, schema)
+
+
+def diarize(windows: DataFrame, threshold: float = 0.75) -> DataFrame:
+    """Turns with anonymous per-recording tags ``SPEAKER_nn`` from window embeddings.
+
+    Windows of one recording are clustered together (one group per
+    recording holds one small vector per second of speech); consecutive
+    windows of one cluster that touch become one turn.
+    """
+    ship_package(windows.sparkSession)
+    schema = T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("turn_idx", T.IntegerType()),
+        T.StructField("start_ms", T.LongType()), T.StructField("end_ms", T.LongType()),
+        T.StructField("speaker_tag", T.StringType())])
+
+    def per_recording(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("start_ms")
+        labels = dsp.cluster(np.stack(pdf["features"].map(np.asarray).to_list()), threshold)
+        rows, cur = [], None
+        for (s, e), lab in zip(zip(pdf["start_ms"], pdf["end_ms"]), labels):
+            if cur is not None and cur[2] == lab and cur[1] == s:
+                cur[1] = e
+            else:
+                if cur is not None:
+                    rows.append(cur)
+                cur = [s, e, lab]
+        if cur is not None:
+            rows.append(cur)
+        path = pdf["path"].iloc[0]
+        return pd.DataFrame([(path, i, int(s), int(e), f"SPEAKER_{lab:02d}")
+                             for i, (s, e, lab) in enumerate(rows)],
+                            columns=[f.name for f in schema.fields])
+
+    return windows.groupBy("path").applyInPandas(per_recording, schema)

@@ -1,0 +1,183 @@
+"""End-to-end audio pipelines: clip features, flat-corpus training and
+recording-to-timeline identification.
+
+Large audio never crosses a shuffle.  Jobs shuffle only paths, intervals
+and feature vectors; a task that needs samples opens the file by its path on
+the shared file system and decodes it there, once for all of its intervals.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from whospoke.audio import dsp, ops
+from whospoke.functions.intervals import MAX_CHUNK_MS, MIN_CHUNK_MS
+from whospoke.operators import classifier
+from whospoke.operators.chunking import chunk_turns
+from whospoke.operators.timeline import diarize_timeline
+from whospoke.session import ship_package
+
+CHUNK_FEATURES = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("turn_idx", T.IntegerType()),
+    T.StructField("chunk_idx", T.IntegerType()), T.StructField("start_ms", T.LongType()),
+    T.StructField("end_ms", T.LongType()), T.StructField("features", T.ArrayType(T.FloatType()))])
+
+
+def embed_intervals(intervals: DataFrame, max_duration_s: float = 2.0,
+                    decoder: ops.Decoder = dsp.decode_wav) -> DataFrame:
+    """Features of every interval, decoding each file once in the task that holds it.
+
+    ``intervals`` has ``path`` and ``turn_idx``, ``chunk_idx``, ``start_ms``,
+    ``end_ms``.  Intervals are grouped into one list per file first (small:
+    times only), then each task opens its files, mixes to mono, resamples to
+    16 kHz, cuts each interval to ``max_duration_s`` and embeds it.
+    """
+    ship_package(intervals.sparkSession)
+    per_file = intervals.groupBy("path").agg(F.collect_list(
+        F.struct("chunk_idx", "start_ms", "end_ms", "turn_idx")).alias("intervals"))
+    limit = int(dsp.MODEL_RATE * max_duration_s)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path, spans in zip(pdf["path"], pdf["intervals"]):
+                try:
+                    with open(path, "rb") as fh:
+                        rate, ch, x = decoder(fh.read())
+                except (OSError, ValueError, EOFError):
+                    continue
+                wave = dsp.resample(dsp.to_mono(x, ch), rate)
+                for span in spans:
+                    a = int(span["start_ms"]) * dsp.MODEL_RATE // 1000
+                    b = int(span["end_ms"]) * dsp.MODEL_RATE // 1000
+                    piece = wave[a:min(b, a + limit)]
+                    if len(piece) == 0:
+                        continue
+                    rows.append((path, span["turn_idx"], int(span["chunk_idx"]), int(span["start_ms"]),
+                                 int(span["end_ms"]), dsp.embed(piece)))
+            yield pd.DataFrame(rows, columns=[f.name for f in CHUNK_FEATURES.fields])
+
+    return per_file.mapInPandas(run, CHUNK_FEATURES)
+
+
+def clip_windows(listing: DataFrame, max_ms: int = MAX_CHUNK_MS, min_ms: int = MIN_CHUNK_MS) -> DataFrame:
+    """2-second chunks over each clip's ``[0, duration_ms)`` (short tails dropped)."""
+    spans = F.explode(F.when(F.col("duration_ms") > 0, F.transform(
+        F.sequence(F.lit(0).cast("bigint"),
+                   F.floor((F.col("duration_ms") - F.lit(1)) / F.lit(max_ms)).cast("bigint")),
+        lambda j: F.struct(j.cast("int").alias("chunk_idx"), (j * max_ms).alias("start_ms"),
+                           F.least((j + 1) * max_ms, F.col("duration_ms")).alias("end_ms")))))
+    return (listing.select("path", spans.alias("_w"))
+            .select("path", "_w.chunk_idx", "_w.start_ms", "_w.end_ms",
+                    F.lit(None).cast("int").alias("turn_idx"))
+            .where((F.col("end_ms") - F.col("start_ms")) >= F.lit(min_ms)))
+
+
+def flat_training_rows(dataset: DataFrame, decoded_durations: DataFrame) -> DataFrame:
+    """Chunk features of a prepared flat corpus, shaped for the classifier.
+
+    ``dataset`` is the prepared split table (``audio`` is the file path);
+    ``decoded_durations`` gives each file's real duration.  A file's test
+    split marks its chunks as held out.
+    """
+    files = dataset.join(decoded_durations.withColumnRenamed("path", "audio"), "audio")
+    chunks = clip_windows(files.select(F.col("audio").alias("path"), "duration_ms"))
+    feats = embed_intervals(chunks)
+    return (feats.join(files.select(F.col("audio").alias("path"), "file_id", "label", "split"), "path")
+            .select(F.xxhash64("path", "chunk_idx").alias("chunk_id"),
+                    F.col("file_id").alias("recording_id"), "label", "features",
+                    (F.col("split") == "test").alias("held_out")))
+
+
+def file_durations(spark: SparkSession, paths: DataFrame) -> DataFrame:
+    """Duration of each WAV from its header, read in the task that holds the path."""
+    schema = T.StructType([T.StructField("path", T.StringType()),
+                           T.StructField("duration_ms", T.LongType())])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import wave
+
+        for pdf in batches:
+            rows = []
+            for path in pdf["path"]:
+                try:
+                    with wave.open(path, "rb") as w:
+                        rows.append((path, w.getnframes() * 1000 // w.getframerate()))
+                except (OSError, EOFError, wave.Error):
+                    continue
+            yield pd.DataFrame(rows, columns=["path", "duration_ms"])
+
+    ship_package(spark)
+    return paths.select("path").mapInPandas(run, schema)
+
+
+def identify(recordings: DataFrame, model: classifier.SpeakerModel, model_name: str,
+             decoded: DataFrame | None = None) -> DataFrame:
+    """Recordings in, who-spoke-when timeline out.
+
+    Diarize (window embeddings clustered per recording), cut turns into
+    2-second chunks, embed and classify each chunk, then take each turn's
+    best mean label (unknown below 0.85) and merge touching turns.
+    """
+    decoded = decoded if decoded is not None else ops.resample_mono(ops.decode(recordings))
+    turns = ops.diarize(ops.window_embeddings(decoded))
+    chunks = chunk_turns(turns.withColumn("run_id", F.lit(0).cast("bigint"))
+                         .withColumn("recording_id", F.xxhash64("path")),
+                         keep=["path", "recording_id", "turn_idx"])
+    feats = embed_intervals(chunks.select("path", "turn_idx", "chunk_idx", "start_ms", "end_ms"))
+    labels = F.array(*[F.lit(lbl) for lbl in model.labels])
+    raw = model.net.transform(model.scaler.transform(
+        feats.withColumn("_raw", array_to_vector(F.col("features").cast("array<double>")))))
+    pairs = F.arrays_zip(labels.alias("label"),
+                         vector_to_array(F.col("probability")).alias("score"))
+    chunk_scores = (raw.select(F.xxhash64("path").alias("recording_id"), "path", "turn_idx", "chunk_idx",
+                               "start_ms", "end_ms", F.explode(pairs).alias("_p"))
+                    .select("recording_id", "path", "turn_idx", "chunk_idx", "start_ms", "end_ms",
+                            F.lit(model_name).alias("model_name"), "_p.label", "_p.score"))
+    timeline = diarize_timeline(chunk_scores.drop("path"))
+    names = chunk_scores.select("recording_id", "path").distinct()
+    return timeline.join(names, "recording_id").select("path", "start_ms", "end_ms", "label")
+
+
+def save_timeline(timeline: DataFrame, path: str) -> None:
+    timeline.write.mode("overwrite").parquet(os.path.join(path, "timeline"))
+
+
+
+def train_eval_flat(spark: SparkSession, listing: DataFrame, flat_root: str, out_dir: str,
+                    rounds: int = 3, seed: int = 42) -> DataFrame:
+    """Flat corpus of audio files to splits, a model saved by round, and test metrics.
+
+    ``listing`` lists the corpus files (``file_id``, ``path``) under
+    ``flat_root``.  Files are split 80/10/10, chunk features are computed once
+    (and checkpointed, so rounds and retries do not decode again) and each
+    round's model is scored on the test split.
+    """
+    from whospoke.plans.files import prepare_flat
+    from whospoke.plans.models import train_rounds
+    from whospoke.session import checkpoint
+
+    dataset = prepare_flat(listing, seed=seed, root=flat_root)
+    durations = file_durations(spark, dataset.select(F.col("audio").alias("path")))
+    rows = checkpoint(flat_training_rows(dataset, durations))
+    return train_rounds(spark, rows, out_dir, rounds, seed)
+
+
+def fit_on_clips(spark: SparkSession, listing: DataFrame, flat_root: str, seed: int = 42):
+    """A speaker model fitted on every flat-corpus clip (labels lower-cased)."""
+    from whospoke.functions.labels import clean_label
+    from whospoke.plans.files import prepare_flat
+    from whospoke.session import checkpoint
+
+    dataset = prepare_flat(listing, seed=seed, root=flat_root)
+    durations = file_durations(spark, dataset.select(F.col("audio").alias("path")))
+    rows = checkpoint(flat_training_rows(dataset, durations)
+                      .withColumn("label", clean_label(F.col("label"))))
+    return classifier.fit(rows, seed)

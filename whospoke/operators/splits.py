@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from whospoke.functions.ordering import seeded_hash
 from whospoke.operators.ranking import exact_rank
+from whospoke.session import checkpoint
 from whospoke.sources.small import small_side
 
 SPLITS = ("train", "test", "valid")
@@ -79,7 +80,8 @@ def holdout_split(pairs: DataFrame, seed: int, test_and_valid_size: float = HOLD
     """
     if attempts < 1:
         raise ValueError("attempts must be at least 1")
-    pairs = pairs.select(key, "label").distinct()
+    # The pairs feed several small jobs (checks, counts, attempts): materialise once.
+    pairs = checkpoint(pairs.select(key, "label").distinct())
     spread = pairs.groupBy("label").agg(F.count_distinct(key).alias("n"))
     thin = spread.where(F.col("n") < 3).limit(5).collect()
     if thin:
@@ -112,6 +114,7 @@ def holdout_split(pairs: DataFrame, seed: int, test_and_valid_size: float = HOLD
 def file_split(files: DataFrame, seed: int, key: str = "file_id",
                holdout: float = FILE_HOLDOUT_SIZE) -> DataFrame:
     """80/10/10 split of files by seeded order, with no holdout or coverage check."""
+    files = checkpoint(files)
     n = files.count()
     sizes = file_split_sizes(n, holdout)
     ranked = exact_rank(files.withColumn("_h", seeded_hash(seed, F.col(key))), "_h", [key])
@@ -123,6 +126,7 @@ def seeded_sample(df: DataFrame, n: int | None, seed: int, key: Sequence[str]) -
     """Exactly min(n, rows) rows by seeded order; all rows when n is None or not positive."""
     if n is None or n <= 0:
         return df
+    df = checkpoint(df)
     keys = [F.col(k) for k in key]
     ranked = exact_rank(df.withColumn("_h", seeded_hash(seed, *keys)), "_h", list(key))
     return ranked.where(F.col("rank") <= F.lit(int(n))).drop("_h", "rank")
