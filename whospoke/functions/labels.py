@@ -6,13 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space removed around annotated names: the characters Python's str.strip()
-# removes (ASCII controls 9-13 and 28-31, space, NEL, no-break space and the
-# Unicode space separators, line and paragraph separators).
-_WHITE = (
-    r"\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-)
-_TRIM_PATTERN = f"^[{_WHITE}]+|[{_WHITE}]+$"
+# removes (ASCII controls 9-13 and 28-31, space, NEL, no-break space, the Unicode
+# space separators U+2000-U+200A and the other Unicode spaces below).
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+_CLASS = "".join(f"\\x{{{ord(c):04X}}}" for c in WHITE_SPACE)
+_TRIM_PATTERN = f"^[{_CLASS}]+|[{_CLASS}]+$"
 
 
 def strip_white(raw: Column) -> Column:

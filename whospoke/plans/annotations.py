@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whospoke.functions.intervals import MAX_CHUNK_MS, MIN_CHUNK_MS, window_spans
-from whospoke.functions.labels import clean_label
+from whospoke.functions.labels import WHITE_SPACE, clean_label
 from whospoke.functions.paths import file_stem, resolve_against
 from whospoke.operators import splits
 from whospoke.operators.upsert import current_annotations, current_documents
@@ -307,11 +307,7 @@ WHERE r.duration_ms > 0 AND end_ms IS NOT NULL AND end_ms > r.duration_ms
 GROUP BY ALL
 """
 
-# White space stripped around annotated names (as in functions.labels), written
-# out for DuckDB's trim().
-_WHITE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
-                + "".join(chr(c) for c in range(0x2000, 0x200B))
-                + "\u2028\u2029\u202f\u205f\u3000")
+_WHITE_CHARS = WHITE_SPACE
 
 _MANIFEST_ROWS = """
 WITH c AS ({docs}),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from whospoke.functions.text import mean_pm_std
 from whospoke.operators import classifier, metrics, splits
-from whospoke.session import shared_dir
+from whospoke.session import data_key, shared_dir
 from whospoke.sources.tables import read_table
 
 DEFAULT_SEED = 42
@@ -43,7 +43,7 @@ def train_speaker_classifier(spark: SparkSession, data_dir: str, seed: int = DEF
     """Fit on the training recordings, save the model, write and return held-out predictions."""
     rows = _rows(spark, data_dir, seed)
     model = classifier.fit(rows.where(~F.col("held_out")), seed)
-    target = out_dir or shared_dir(spark, "speaker_model", f"seed={seed}")
+    target = out_dir or shared_dir(spark, "speaker_model", data_key(data_dir), f"seed={seed}")
     model.save(os.path.join(target, "model"))
     preds = _held_out_predictions(model, rows)
     preds.write.mode("overwrite").parquet(os.path.join(target, "held_out_predictions"))
@@ -107,7 +107,7 @@ def train_rounds(spark: SparkSession, rows: DataFrame, root: str, rounds: int =
 def train_rounds_resumable(spark: SparkSession, data_dir: str, rounds: int = DEFAULT_ROUNDS,
                            seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
     """Per round: held-out accuracy and weighted precision and recall, resuming saved rounds."""
-    root = out_dir or shared_dir(spark, "speaker_rounds", f"seed={seed}")
+    root = out_dir or shared_dir(spark, "speaker_rounds", data_key(data_dir), f"seed={seed}")
     return train_rounds(spark, _rows(spark, data_dir, seed), root, rounds, seed)
 
 
@@ -115,7 +115,7 @@ def save_load_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     """Train, save, reload, and compare the two models' held-out predictions row by row."""
     rows = _rows(spark, data_dir, seed)
     model = classifier.fit(rows.where(~F.col("held_out")), seed)
-    path = os.path.join(shared_dir(spark, "saved_model", f"seed={seed}"))
+    path = shared_dir(spark, "saved_model", data_key(data_dir), f"seed={seed}")
     model.save(path)
     again = classifier.SpeakerModel.load(spark, path)
     before = _held_out_predictions(model, rows)
@@ -169,7 +169,7 @@ def learning_curve_all_sizes(spark: SparkSession, data_dir: str, trials: int = T
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    target = shared_dir(spark, "learning_curve")
+    target = shared_dir(spark, "learning_curve", data_key(data_dir))
     summary = summarize(out)
     summary.write.mode("overwrite").parquet(target)
     rows.unpersist()

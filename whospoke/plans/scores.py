@@ -230,3 +230,17 @@ SELECT recording_id, model_name, turn_idx, chunk_idx, label,
        max(scored_at) AS scored_at, count(*) AS n_versions
 FROM chunk_scores GROUP BY ALL
 """
+
+DENSE_SCORE_VECTORS_SQL = f"""
+WITH s AS ({_SCORED_ROWS}),
+c AS (SELECT recording_id, model_name, turn_idx, chunk_idx,
+             list(struct_pack(label := label, score := score)) AS e FROM s GROUP BY ALL)
+SELECT c.recording_id, c.model_name, c.turn_idx, c.chunk_idx,
+       list_transform(m.labels, lambda l: coalesce(
+           list_max(list_transform(list_filter(e, lambda x: x.label = l), lambda x: x.score)), 0.0))
+         AS scores,
+       CAST(len(list_distinct(list_transform(
+           list_filter(e, lambda x: NOT list_contains(m.labels, x.label)), lambda x: x.label)))
+         AS INTEGER) AS n_unknown
+FROM c JOIN models m USING (model_name)
+"""

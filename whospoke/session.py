@@ -68,6 +68,13 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+def data_key(data_dir: str) -> str:
+    """A short stable name for a data folder, to keep outputs of different inputs apart."""
+    import hashlib
+
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below :func:`shared_dir` for one run of a job."""
     return shared_dir(spark, *parts, uuid.uuid4().hex[:12])
