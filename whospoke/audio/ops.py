@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,15 +87,30 @@ def slice_ms(wave: Column, start_ms: Column, end_ms: Column, rate: int = dsp.MOD
     return F.slice(wave, first + F.lit(1), F.greatest(length, F.lit(0)))
 
 
+@F.pandas_udf(T.ArrayType(T.FloatType()))
+def _standardise(waves: pd.Series) -> pd.Series:
+    out = []
+    for w in waves:
+        if w is None:
+            out.append(None)
+            continue
+        x = np.asarray(w, dtype=np.float64)
+        out.append(((x - x.mean()) / np.sqrt(x.var() + 1e-7)).astype(np.float32))
+    return pd.Series(out)
+
+
 def fixed_length(wave: Column, n: int, normalise: bool = False) -> Column:
-    """Truncate to ``n`` samples and zero-pad on the right; optionally zero mean, unit variance."""
+    """Truncate to ``n`` samples and zero-pad on the right; optionally zero mean, unit variance.
+
+    Cutting and padding are array expressions; the optional standardisation
+    needs each clip's mean and deviation, computed once per clip in numpy.
+    """
     cut = F.slice(wave, 1, n)
     padded = F.concat(cut, F.array_repeat(F.lit(0.0).cast("float"), F.lit(n) - F.size(cut)))
     if not normalise:
         return padded
-    mean = F.aggregate(padded, F.lit(0.0), lambda a, x: a + x) / F.lit(float(n))
-    var = F.aggregate(padded, F.lit(0.0), lambda a, x: a + (x - mean) * (x - mean)) / F.lit(float(n))
-    return F.transform(padded, lambda x: ((x - mean) / F.sqrt(var + F.lit(1e-7))).cast("float"))
+    ship_package(SparkSession.getActiveSession())
+    return _standardise(padded)
 
 
 @F.pandas_udf(T.ArrayType(T.FloatType()))
