@@ -1,4 +1,4 @@
-"""Evaluation, turn and annotation jobs against reference SQL."""
+"""Evaluation, turn and annotation jobs against expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("data_dir", data_dirs("sf0.01", "odd"))
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, data_dir):
+def test_matches_expected_sql(spark, job, sql, data_dir):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 

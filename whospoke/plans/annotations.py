@@ -263,7 +263,7 @@ def equalize_labels(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     return splits.equalize(dataset, seed, MANIFEST_KEY).select(*MANIFEST_KEY, "label", "split")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected results of the jobs above, written as DuckDB SQL for tests.
 
 _CURRENT_DOCS = """
   SELECT * FROM annotations

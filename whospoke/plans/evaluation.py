@@ -109,7 +109,7 @@ def summarize_trials(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(target + "/table")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# Expected results of the jobs above, written as DuckDB SQL for tests.
 
 _COUNTED_SQL = """
 WITH j AS (

@@ -121,8 +121,8 @@ def upsert_chunk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_chunk_scores(_scores(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names)
-# stating what the jobs above return, for tests that compare the two.
+# Expected results of the jobs above, written as DuckDB SQL over the tables
+# (registered as views under their names), for tests that compare the two.
 
 _SCORED_ROWS = """
     SELECT DISTINCT recording_id, model_name, turn_idx, chunk_idx, label, start_ms, end_ms, score

@@ -170,7 +170,7 @@ def stream_diarize_timeline(spark: SparkSession, data_dir: str,
     return timeline.latest(spark)
 
 
-# Reference SQL (DuckDB dialect): the streamed table equals the distinct turns.
+# Expected result as DuckDB SQL: the streamed table equals the distinct turns.
 STREAM_DEDUP_TURNS_SQL = """
 SELECT DISTINCT ON (recording_id, run_id, turn_idx)
        recording_id, turn_idx, start_ms, end_ms, speaker_tag, diarizer, run_id, run_at
