@@ -26,3 +26,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         found = new.drop("was")
         if new.where("component != was").isEmpty():
             return found
+
+
+def extend_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components of earlier links (node, component) after some more links (a, b)."""
+    def component_of(end: str) -> DataFrame:
+        return found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+
+    named = links.join(component_of("a"), "a", "left").join(component_of("b"), "b", "left").select(
+        F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b"))
+    merged = connected_components(named)
+    lower = merged.select(F.col("node").alias("component"), F.col("component").alias("lowest"))
+    moved = found.join(lower, "component", "left").select("node", F.coalesce("lowest", "component").alias("component"))
+    return checkpoint(moved.union(merged.join(found, "node", "left_anti")))

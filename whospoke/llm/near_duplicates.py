@@ -3,9 +3,10 @@
 1. A document is the set of its word shingles.  Equal sets are one node, so any
    number of copies costs one comparison.
 2. MinHash signatures are cut into bands.  Nodes that share a band are
-   candidates, but pairs aren't listed: all nodes of a band are compared with
-   its smallest, then those still apart with further ones, until each pair is
-   either compared or known to be connected.
+   candidates, but their pairs aren't listed: each node is compared with the
+   smallest it shares a band with, then those still apart in a band with a few
+   members of its largest component.  Only what is left apart is compared with every node of the band,
+   so that each pair is either compared or known to be connected.
 3. A candidate pair's signatures are compared batch by batch.  The pair is
    dropped once the probability that it is similar enough, given the matches so
    far, is below ``MISS``.
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whospoke.llm import text
-from whospoke.llm.components import connected_components
+from whospoke.llm.components import connected_components, extend_components
 from whospoke.session import checkpoint
 
 BANDS, ROWS = 36, 6   # a pair of similarity 0.8 shares no band once in 50,000 cases
@@ -182,26 +183,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # the sets of a document whose doc_id is repeated belong together
     own = checkpoint(some.join(sets, "set_key").select("doc_id", "node").distinct())
     together = own.join(own.groupBy("doc_id").agg(F.min("node").alias("a")), "doc_id").where("a != node").select("a", F.col("node").alias("b"))
-    links = checkpoint(together.union(verify(members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(),
-                                             compared, texts, width, percent)))
-    members = members.select("band", "node", (F.col("node") == F.col("hub")).alias("tried"))
-    hubs = 1
-    while True:
-        found = connected_components(links)
-        placed = members.join(found, "node", "left").select("band", "node", "tried", F.coalesce("component", "node").alias("component"))
-        ends = placed.groupBy("band").agg(F.min("component").alias("main"), F.max("component").alias("last"), F.count(F.lit(1)).alias("n"))
-        members = checkpoint(placed.join(ends.where("main != last and n > 2"), "band"))
-        apart = members.where("component != main and not tried")
-        first = Window.partitionBy("band").orderBy("node")
-        chosen = checkpoint(apart.withColumn("place", F.row_number().over(first)).where(F.col("place") <= hubs)
-                            .select("band", F.col("node").alias("a"), F.col("component").alias("of")))
-        if chosen.isEmpty():
-            break
-        pairs = members.where("not tried").join(chosen, "band").where("component != of").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        links = checkpoint(links.union(verify(pairs, compared, texts, width, percent)))
-        now = chosen.select("band", F.col("a").alias("node"), F.lit(True).alias("now"))
-        members = members.join(now, ["band", "node"], "left").select("band", "node", (F.col("tried") | F.coalesce("now", F.lit(False))).alias("tried"))
-        hubs *= 4
+    first = members.groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a")).where("a != b").select("a", "b")
+    links = checkpoint(together.union(verify(first, compared, texts, width, percent)))
+    found = connected_components(links)
+    for hubs in (1, 8, None):
+        placed = members.select("band", "node").join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+        sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+        main = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n")).where("largest.n < n and n > 2")
+        placed = checkpoint(placed.join(main.select("band", F.col("largest.component").alias("main")), "band"))
+        apart = placed.where("component != main").select("band", F.col("node").alias("a"), F.col("component").alias("of"))
+        others = placed
+        if hubs:  # most nodes meet the largest component through a few of its members
+            place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("node")))
+            others = placed.where("component = main").withColumn("place", place).where(F.col("place") <= hubs)
+        pairs = apart.join(others, "band").where("component != of").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+        links = checkpoint(verify(pairs, compared, texts, width, percent))
+        if not links.isEmpty():
+            found = extend_components(found, links)
 
     own = own.join(found, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
     lowest = own.groupBy("doc_id").agg(F.min("component").alias("component"))
