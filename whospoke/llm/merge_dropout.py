@@ -12,8 +12,7 @@ U+2581, which would else decode to a space.  So every text decodes to itself.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from heapq import heapify, heappop, heappush
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,74 +24,123 @@ from whospoke.llm import pieces, text
 
 DROPOUT = 0.1
 VARIANTS = 4       # keys that the words of a document draw from
-_ROWS = 500        # rows of ids in memory at once
-
-
-def word_encoder(vocabulary: pieces.Vocabulary, dropout: float, seed: int) -> Callable[[str, int], list[int]]:
-    """A function (word, variant) -> ids."""
-    merges = {piece: (-score, vocabulary.ids[piece]) for piece, score in vocabulary.scores.items()}
-    merge_of, ids, byte_ids, threshold = merges.get, vocabulary.ids, vocabulary.byte_ids, round(dropout * 65536)
-
-    def skipped(merge: int, place: int, key: int) -> bool:
-        x = (merge * 2654435761 + place * 40503 + key) & 0xFFFFFFFF
-        return ((x ^ x >> 15) * 2246822519 >> 13) & 0xFFFF < threshold
-
-    def encode(word: str, variant: int) -> list[int]:
-        if word == pieces.SPACE:
-            return [byte_ids[b] for b in word.encode()]
-        parts = list(word.replace(" ", pieces.SPACE))
-        n, key = len(parts), (seed * 1_000_003 + variant + 1) * 2_246_822_507
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        agenda = [(*merge, i, 2) for i in range(n - 1) if (merge := merge_of(parts[i] + parts[i + 1]))]
-        heapify(agenda)
-        while agenda:
-            _, merged, i, length = heappop(agenda)
-            j = after[i]
-            if not parts[i] or j >= n or len(parts[i]) + len(parts[j]) != length:
-                continue  # one of its sides has merged since
-            if threshold and skipped(merged, i, key):
-                continue
-            joined = parts[i] + parts[j]
-            parts[i], parts[j] = joined, ""
-            after[i] = k = after[j]
-            if k < n:
-                before[k] = i
-                if merge := merge_of(joined + parts[k]):
-                    heappush(agenda, (*merge, i, length + len(parts[k])))
-            if (h := before[i]) >= 0 and (merge := merge_of(parts[h] + joined)):
-                heappush(agenda, (*merge, h, length + len(parts[h])))
-        out = []
-        for part in parts:
-            if part in ids:
-                out.append(ids[part])
-            elif part:
-                out.extend(byte_ids[b] for b in part.encode())
-        return out
+_ROWS = 2000       # rows encoded at once
+_NEVER = 1 << 40
+
+
+class Merges:
+    """Which two pieces merge into which, as sorted pairs of ids."""
 
-    return encode
+    def __init__(self, vocabulary: pieces.Vocabulary):
+        ids = vocabulary.ids
+        pairs = sorted((ids[p[:at]] << 32 | ids[p[at:]], i) for p, i in ids.items() for at in range(1, len(p)) if p[:at] in ids and p[at:] in ids)
+        self.pairs, self.merged = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
+        # pieces in the order in which they merge: the best score first
+        order = np.argsort([-vocabulary.scores[p] for p in ids], kind="stable")
+        self.rank = np.full(len(vocabulary.surface) + 1, _NEVER, np.int64)
+        self.rank[np.fromiter(ids.values(), np.int64)[order]] = np.arange(len(ids))
+        self.single = {p: i for p, i in ids.items() if len(p) == 1}
 
+    def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What the pieces merge into; -1, with rank _NEVER, for nothing."""
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where((left >= 0) & (right >= 0) & (self.pairs[at] == pair), self.merged[at], -1)
 
-def text_encoder(vocabulary: pieces.Vocabulary, dropout: float = DROPOUT, seed: int = 0,
-                 variants: int = VARIANTS) -> Callable[[str | None, int], np.ndarray]:
-    """A function (text, document key) -> ids; no ids for a null or empty text."""
-    encode, variants = word_encoder(vocabulary, dropout, seed), variants if dropout else 1
-    seen: list[dict[str, np.ndarray]] = [{} for _ in range(variants)]
 
-    def encoded(value: str | None, key: int) -> np.ndarray:
-        if not value:
-            return np.empty(0, np.int32)
-        out = bytearray()
-        for unit in pieces.UNITS(" " + value):
-            key += 1
-            known = seen[key % variants].get(unit)
-            if known is None:
-                if len(seen[key % variants]) * variants >= pieces.REMEMBERED:
-                    seen[key % variants].clear()
-                known = seen[key % variants][unit] = np.array(encode(unit, key % variants), np.int32).tobytes()
-            out += known
-        return np.frombuffer(out, np.int32)
+def encode_words(words: Sequence[str], keys: np.ndarray, vocabulary: pieces.Vocabulary, merges: Merges, dropout: float) -> list[bytes]:
+    """Ids of each word, as bytes of 32-bit numbers; many words take their next merge at once.
 
-    return encoded
+    The agenda is an array with the candidate merge of each symbol and the one
+    behind it.  In every round each word takes its best candidates, which are all
+    places of one merge: each is merged, or skipped and taken off until a
+    neighbour changes.
+    """
+    threshold, out = round(dropout * 65536), [b""] * len(words)
+    chars = [merges.single.get(c, -2 - ord(c)) for w in words for c in (w if w == pieces.SPACE else w.replace(" ", pieces.SPACE))]
+    literal = np.fromiter((w == pieces.SPACE for w in words), bool, len(words))
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    word = np.repeat(np.arange(len(words)), lengths)
+    symbol = np.array(chars, np.int64)
+    symbol[literal[word]] = -2 - ord(pieces.SPACE)
+    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+    def candidates(at: np.ndarray) -> np.ndarray:
+        after = np.minimum(at + 1, len(word) - 1)
+        return np.where((at < after) & (word[at] == word[after]), merges.of(symbol[at], symbol[after]), -1)
+
+    merge = candidates(np.arange(len(word)))
+    while len(word):
+        rank = merges.rank[merge]
+        starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+        sizes = np.diff(np.r_[starts, len(word)])
+        best = np.minimum.reduceat(rank, starts)
+        ended = np.repeat(best == _NEVER, sizes)
+        if ended.any():
+            _write(out, word[ended], symbol[ended], vocabulary)
+            word, symbol, place, merge, rank = (x[~ended] for x in (word, symbol, place, merge, rank))
+            best, sizes = best[best != _NEVER], sizes[best != _NEVER]
+            if not len(word):
+                break
+        at = np.flatnonzero(rank == np.repeat(best, sizes))
+        if threshold:
+            drawn = (merge[at].astype(np.uint64) * np.uint64(2654435761) + place[at].astype(np.uint64) * np.uint64(40503) + keys[word[at]]) * np.uint64(0x9E3779B97F4A7C15)
+            skipped = (drawn >> np.uint64(48)) < threshold
+            merge[at[skipped]] = -1
+            at = at[~skipped]
+        # of candidates that overlap, as in "aaaa", every other one from the left
+        runs = np.flatnonzero(np.r_[True, np.diff(at) != 1]) if len(at) else at
+        at = at[(np.arange(len(at)) - np.repeat(runs, np.diff(np.r_[runs, len(at)]))) % 2 == 0]
+        symbol[at] = merge[at]
+        stays = np.ones(len(word), bool)
+        stays[at + 1] = False
+        at = at - np.arange(len(at))  # one symbol has gone for each merge before
+        word, symbol, place, merge = (x[stays] for x in (word, symbol, place, merge))
+        near = np.r_[at, at[at > 0] - 1]
+        merge[near] = candidates(near)
+    return out
+
+
+def _write(out: list[bytes], word: np.ndarray, symbol: np.ndarray, vocabulary: pieces.Vocabulary) -> None:
+    """Store the ids of ended words, with characters outside the vocabulary as byte pieces."""
+    if (symbol < 0).any():
+        spelled = [[s] if s >= 0 else [vocabulary.byte_ids[b] for b in chr(-2 - s).encode()] for s in symbol.tolist()]
+        word, symbol = np.repeat(word, list(map(len, spelled))), np.array([i for x in spelled for i in x])
+    starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
+    ids = symbol.astype(np.int32).tobytes()
+    for w, a, b in zip(word[starts].tolist(), (starts * 4).tolist(), np.r_[starts[1:] * 4, len(ids)].tolist(), strict=True):
+        out[w] = ids[a:b]
+
+
+class TextEncoder:
+    """Encodes texts; remembers the words it has met under each key."""
+
+    def __init__(self, vocabulary: pieces.Vocabulary, dropout: float = DROPOUT, seed: int = 0, variants: int = VARIANTS):
+        self.vocabulary, self.merges, self.dropout = vocabulary, Merges(vocabulary), dropout
+        self.keys = np.random.default_rng(seed).integers(1 << 62, size=variants if dropout else 1, dtype=np.uint64)
+        self.seen: list[dict[str, bytes]] = [{} for _ in self.keys]
+
+    def encode(self, texts: Sequence[str | None], starts: Sequence[int]) -> list[np.ndarray]:
+        """Ids of each text; its words draw keys in turn, beginning at its start.
+
+        A null or empty text has no ids.
+        """
+        n = len(self.keys)
+        if sum(map(len, self.seen)) >= pieces.REMEMBERED:
+            self.seen = [{} for _ in self.keys]
+        units = [pieces.UNITS(" " + x) if x else [] for x in texts]
+        for k, seen in enumerate(self.seen):
+            met = set().union(*(u[(k - start) % n::n] for u, start in zip(units, starts, strict=True)))
+            if new := [w for w in met if w not in seen]:
+                keys = np.full(len(new), self.keys[k])
+                seen.update(zip(new, encode_words(new, keys, self.vocabulary, self.merges, self.dropout), strict=True))
+        out = []
+        for u, start in zip(units, starts, strict=True):
+            parts = [b""] * len(u)
+            for k, seen in enumerate(self.seen):
+                parts[(k - start) % n::n] = map(seen.__getitem__, u[(k - start) % n::n])
+            out.append(np.frombuffer(b"".join(parts), np.int32))
+        return out
 
 
 def decode(ids: np.ndarray, surface: list[bytes]) -> str:
@@ -112,10 +160,10 @@ def encode_texts(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ("doc
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pieces.Vocabulary(*vocabulary.value)
-        encoded, surface = text_encoder(known, dropout, seed, variants), known.surface
+        encoder, surface = TextEncoder(known, dropout, seed, variants), known.surface
         for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
             texts = batch["_text"].to_pylist()
-            ids = [encoded(x, key) for x, key in zip(texts, batch["_key"].to_pylist(), strict=True)]
+            ids = encoder.encode(texts, batch["_key"].to_pylist())
             lossless = [decode(i, surface) == (x or "") for i, x in zip(ids, texts, strict=True)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
