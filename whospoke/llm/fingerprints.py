@@ -21,6 +21,7 @@ from whospoke.session import checkpoint
 
 # Clauses keep the punctuation that ends them; the end of a line begins no further clause.
 CLAUSE_END = r"(?<=[.,;:!?|])(?=.)"
+_NO_ID = -(1 << 63)  # stands for a null doc_id in joins, and sorts last
 
 
 def _digits(nodes: Column) -> Column:
@@ -58,14 +59,14 @@ def changed_sections(a: Column, b: Column) -> Column:
 
 
 def previous_documents(docs: DataFrame) -> DataFrame:
-    """Link each (doc_id, digest) to the document before it by descending doc_id.
+    """Link each (id, digest) to the document before it by descending id.
 
     The first document follows the last.  Only ids, digests and lengths are
     sorted.  They are dealt out by ranges of ids; neighbours across two ranges
     meet in a table of one row for each range.
     """
-    ids = docs.select("doc_id", "digest", F.length("text").alias("n_chars")).distinct()
-    own, order = F.struct("doc_id", "digest", "n_chars"), [F.desc("doc_id"), F.asc("digest")]
+    ids = docs.select("id", "digest", F.length("text").alias("n_chars")).distinct()
+    own, order = F.struct("id", "digest", "n_chars"), [F.desc("id"), F.asc("digest")]
     dealt = checkpoint(ids.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
     inside = Window.partitionBy("part").orderBy(*order)
     linked = dealt.withColumn("before", F.lag(own).over(inside)).withColumn("at", F.row_number().over(inside))
@@ -74,7 +75,7 @@ def previous_documents(docs: DataFrame) -> DataFrame:
     parts = Window.orderBy("part")
     everything = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     borders = last.select("part", F.coalesce(F.lag("last").over(parts), F.last("last").over(everything)).alias("border"))
-    return linked.join(borders, "part").select("doc_id", "digest", F.coalesce("before", "border").alias("before"))
+    return linked.join(borders, "part").select("id", "digest", F.coalesce("before", "border").alias("before"))
 
 
 def compare_edits(docs: DataFrame) -> DataFrame:
@@ -90,18 +91,12 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     repeat one doc_id keep a row each; those with equal texts share one place
     in the order.  An empty table gives an empty result.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
-    before = previous_documents(rows)
-
-    def same(a: DataFrame, b: DataFrame) -> Column:
-        return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["digest"] == b["digest"])
-
-    sent = rows.join(before, same(rows, before)).select(
-        F.col("before.doc_id").alias("to_id"), F.col("before.digest").alias("to_digest"), "text",
-        F.expr("left(text, cast(floor(before.n_chars / 2) as int))").alias("start"))
-    sent = with_fingerprint(sent, "text", "next_fingerprint").drop("text").dropDuplicates(["to_id", "to_digest"])
-    edited = rows.join(sent, rows["doc_id"].eqNullSafe(sent["to_id"]) & (rows["digest"] == sent["to_digest"])).select(
-        "doc_id", "text", "next_fingerprint", F.length("text").cast("bigint").alias("n_chars"),
+    rows = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
+    sent = rows.join(previous_documents(rows), ["id", "digest"]).select(
+        "before.id", "before.digest", "text", F.expr("left(text, cast(floor(before.n_chars / 2) as int))").alias("start"))
+    sent = with_fingerprint(sent, "text", "next_fingerprint").drop("text").dropDuplicates(["id", "digest"])
+    edited = rows.join(sent, ["id", "digest"]).select(
+        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), "text", "next_fingerprint", F.length("text").cast("bigint").alias("n_chars"),
         F.expr("concat(left(text, length(text) - cast(floor(length(text) / 2) as int)), start)").alias("edited"))
     both = with_fingerprint(with_fingerprint(edited, "text", "fingerprint"), "edited", "edited_fingerprint")
     return both.select(
