@@ -21,13 +21,13 @@ from whospoke.session import checkpoint
 _SCORES = ["n_words", "target_loss", "background_loss", "score"]
 
 
-def train(target: DataFrame, background: DataFrame) -> dict[str, Any]:
+def train(target: DataFrame, background: DataFrame) -> dict[Any, Any]:
     """Both models, from all words of the ``text`` columns."""
     texts = target.select(F.lit("target").alias("part"), "text").union(background.select(F.lit("background"), "text"))
     return ngrams.hash_arrays(ngrams.estimate(checkpoint(ngrams.gram_counts(texts))))
 
 
-def score(docs: DataFrame, model: dict[str, Any], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def score(docs: DataFrame, model: dict[Any, Any], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns with n_words, target_loss, background_loss and score.
 
     A text without words, or null, has null losses and score.  Equal texts score
@@ -37,12 +37,19 @@ def score(docs: DataFrame, model: dict[str, Any], keep: tuple[str, ...] = ("doc_
 
     @F.pandas_udf("n_words bigint, target_loss double, background_loss double, score double")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        target, background = (ngrams.WordBits(shared.value, part) for part in ("target", "background"))
+        models = [ngrams.WordBits(shared.value, part) for part in ("target", "background")]
+
+        def losses(words: list[bytes]) -> tuple:
+            a, b = (x.of(words) / len(words) if words else None for x in models)
+            return len(words), a, b, a - b if words else None
+
         for batch in texts:
             rows = []
-            for words in map(ngrams.split, batch):
-                a, b = (x.of(words) / len(words) if words else None for x in (target, background))
-                rows.append((len(words), a, b, a - b if words else None))
+            for at in range(0, len(batch), ngrams.TEXTS):
+                split = [ngrams.split(x) for x in batch[at:at + ngrams.TEXTS]]
+                for model in models:
+                    model.learn(split)
+                rows += map(losses, split)
             yield pd.DataFrame(rows, columns=_SCORES)
 
     return docs.select(F.struct(*keep).alias("row"), scored("text").alias("s")).select("row.*", "s.*")

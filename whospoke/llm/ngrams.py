@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -29,6 +29,7 @@ from whospoke.session import checkpoint
 ORDER = 5
 SLOT_BITS = 22
 _HELD = 300_000  # distinct words that a task sums up before it passes their n-grams on
+TEXTS = 2_000    # texts whose new words are worked out at once
 _GRAMS = "part string, gram string, n bigint"
 
 
@@ -125,46 +126,56 @@ def estimate(counts: DataFrame) -> DataFrame:
     return out
 
 
-def hash_arrays(estimates: DataFrame) -> dict[str, Any]:
+def hash_arrays(estimates: DataFrame) -> dict[Any, Any]:
     """The model: for each order sorted keys with log2 probabilities, and with context weights."""
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for (part, order), x in rows.groupby(["part", "order"]):
                 codes = np.frombuffer("".join(x["gram"]).encode("utf-32-le"), np.uint32).astype(np.uint64)
                 ends = np.arange(1, len(x) + 1) * order - 1
-                for kind, skip, value in (("p", False, np.log2(x["p"])), ("weight", True, np.log2(x["weight"]))):
-                    yield pd.DataFrame({"kind": f"{kind}{order}", "key": _keys(codes, ends, order, part, skip).astype(np.int64), "value": value, "n": x["n"]})
+                for context, value in ((False, np.log2(x["p"])), (True, np.log2(x["weight"]))):
+                    keys = _keys(codes, ends, order, part, skip_last=context)
+                    yield pd.DataFrame({"place": _place(order, context, keys.astype(np.int64)), "value": value, "n": x["n"]})
 
     mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
-    rows = (estimates.mapInPandas(keyed, "kind string, key bigint, value double, n bigint")
-            .groupBy("kind", "key").agg(mean.cast("float").alias("value")).toPandas().sort_values(["kind", "key"]))
-    model = {kind: (x["key"].to_numpy(np.uint32), x["value"].to_numpy(np.float32)) for kind, x in rows.groupby("kind")}
+    rows = estimates.mapInPandas(keyed, "place bigint, value double, n bigint").groupBy("place").agg(mean.cast("float").alias("value")).toArrow()
+    place, value = (rows[c].to_numpy() for c in ("place", "value"))
+    order = np.argsort(place)
+    place, value, model = place[order], value[order], {}
+    for n in range(1, ORDER + 1):
+        for context in (False, True):
+            first, last = np.searchsorted(place, [_place(n, context, 0), _place(n, context, 1 << SLOT_BITS)])
+            model[n, context] = (place[first:last] - _place(n, context, 0)).astype(np.uint32), value[first:last]
     least = estimates.where("order = 1").agg(F.countDistinct("gram")).first()[0]
     return model | {"unseen": -np.log2(least + 1.0)}
 
 
-def _look_up(model: dict[str, Any], kind: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _place(order: int, context: bool, key: Any) -> Any:
+    return (2 * order + context << SLOT_BITS) + key
+
+
+def _look_up(model: dict[Any, Any], order: int, context: bool, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Values of some keys, and which of them the model has."""
-    if kind not in model:
+    known, values = model[order, context]
+    if not len(known):
         return np.zeros(len(keys), np.float32), np.zeros(len(keys), bool)
-    known, values = model[kind]
     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
     return values[at], known[at] == keys
 
 
-def word_bits(model: dict[str, Any], part: str, words: list[bytes]) -> np.ndarray:
+def word_bits(model: dict[Any, Any], part: str, words: list[bytes]) -> np.ndarray:
     """Bits that each word, with the space behind it, takes under one group's model."""
     if not words:
         return np.zeros(0)
     _, codes, ends = _padded(words)
     bits, left = np.zeros(len(ends)), np.arange(len(ends))
     for order in range(ORDER, 0, -1):
-        value, found = _look_up(model, f"p{order}", _keys(codes, ends[left], order, part))
+        value, found = _look_up(model, order, False, _keys(codes, ends[left], order, part))
         bits[left[found]] -= value[found]
         left = left[~found]
         if not len(left):
             break
-        weight, known = _look_up(model, f"weight{order}", _keys(codes, ends[left], order, part, skip_last=True))
+        weight, known = _look_up(model, order, True, _keys(codes, ends[left], order, part, skip_last=True))
         bits[left] -= np.where(known, weight, 0)
     else:
         bits[left] -= model["unseen"]
@@ -173,17 +184,18 @@ def word_bits(model: dict[str, Any], part: str, words: list[bytes]) -> np.ndarra
 
 
 class WordBits(dict):
-    """Remembered bits of words under one group's model; at the bound it forgets all."""
+    """Remembered bits of words under one group's model."""
 
-    def __init__(self, model: dict[str, Any], part: str):
+    def __init__(self, model: dict[Any, Any], part: str):
         self.model, self.part = model, part
 
-    def of(self, words: list[bytes]) -> float:
-        """Bits that some words take together."""
+    def learn(self, texts: Sequence[Sequence[bytes]]) -> None:
+        """Work out the words of some texts that aren't known yet, all at once."""
         if len(self) >= _HELD:
             self.clear()
-        if new := [w for w in dict.fromkeys(words) if w not in self]:
+        if new := [w for w in set().union(*texts) if w not in self]:
             self.update(zip(new, word_bits(self.model, self.part, new).tolist(), strict=True))
-        return sum(map(self.__getitem__, words))
-
 
+    def of(self, words: Sequence[bytes]) -> float:
+        """Bits that some learned words take together."""
+        return sum(map(self.__getitem__, words))

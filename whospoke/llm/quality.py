@@ -50,7 +50,7 @@ def measure_text(value: str | None, words: Sequence[bytes]) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def language_model(docs: DataFrame) -> dict[str, Any]:
+def language_model(docs: DataFrame) -> dict[Any, Any]:
     """One n-gram model for each language of the documents."""
     return ngrams.hash_arrays(ngrams.estimate(checkpoint(ngrams.gram_counts(docs.select(_language().alias("part"), "text")))))
 
@@ -59,20 +59,23 @@ def _language() -> Column:
     return F.coalesce("lang", F.lit(""))
 
 
-def measure(docs: DataFrame, model: dict[str, Any], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def measure(docs: DataFrame, model: dict[Any, Any], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """row (a struct of the ``keep`` columns), language, the counts, bits and base_failed."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(", ".join(f"{x} bigint" for x in _MEASURES) + ", bits double")
     def measured(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        bits: dict[str, ngrams.WordBits] = {}
+        models: dict[str, ngrams.WordBits] = {}
         for texts, languages in batches:
             rows = []
-            for value, language in zip(texts, languages, strict=True):
-                if language not in bits:
-                    bits[language] = ngrams.WordBits(shared.value, language)
-                words = ngrams.split(value)
-                rows.append((*measure_text(value, words), bits[language].of(words)))
+            for at in range(0, len(texts), ngrams.TEXTS):
+                part = slice(at, at + ngrams.TEXTS)
+                split = [ngrams.split(x) for x in texts[part]]
+                for language in set(languages[part]):
+                    model = models.setdefault(language, ngrams.WordBits(shared.value, language))
+                    model.learn([x for x, y in zip(split, languages[part], strict=True) if y == language])
+                rows += [(*measure_text(value, words), models[language].of(words))
+                         for value, words, language in zip(texts[part], split, languages[part], strict=True)]
             yield pd.DataFrame(rows, columns=[*_MEASURES, "bits"])
 
     out = docs.select(F.struct(*keep).alias("row"), _language().alias("language"), measured("text", _language()).alias("m"))
