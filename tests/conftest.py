@@ -11,21 +11,12 @@ import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path[:0] = [os.path.dirname(os.path.abspath(__file__)), os.path.dirname(os.path.dirname(os.path.abspath(__file__)))]
 
+from folders import data_root
 from whospoke.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dirs(*names: str) -> list[str]:
-    """Existing data folders among ``names`` (e.g. 'sf0.01', 'odd')."""
-    root = data_root()
-    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "whospoke-tests", shuffle_partitions=4)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from conftest import data_dirs
+from folders import data_dirs
 from whospoke.plans import annotations, evaluation, turns
 
 CASES = [

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dirs
+from folders import data_dirs
 from whospoke.operators import classifier
 from whospoke.plans import models
 

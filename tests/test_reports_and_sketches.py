@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from compare import assert_same
-from conftest import data_dirs
+from folders import data_dirs
 from whospoke.plans import catalog, evaluation, scores, turns
 
 CASES = [

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from folders import data_root
 from whospoke.operators import splits
 from whospoke.operators.ranking import exact_rank
 from whospoke.functions.ordering import seeded_hash

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from compare import assert_same, normalize, spark_rows
-from conftest import data_dirs
+from folders import data_dirs
 from whospoke.plans import annotations, catalog, scores
 from whospoke.streaming import jobs
 

@@ -5,6 +5,8 @@ All are higher-order array functions, evaluated in the JVM per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,12 +14,19 @@ from pyspark.sql import functions as F
 LOG_LOSS_EPS = 1e-15
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once a row, not once an element."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def softmax(logits: Column) -> Column:
     """Numerically stable softmax of a double array (max subtracted first)."""
-    top = F.array_max(logits)
-    exps = F.transform(logits, lambda x: F.exp(x - top))
-    total = F.aggregate(exps, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
-    return F.transform(exps, lambda x: x / total)
+    def shares(exps: Column) -> Column:
+        total = F.aggregate(exps, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+        return _bound(total, lambda t: F.transform(exps, lambda x: x / t))
+
+    exps = _bound(F.array_max(logits), lambda top: F.transform(logits, lambda x: F.exp(x - top)))
+    return _bound(exps, shares)
 
 
 def argmax(values: Column) -> Column:

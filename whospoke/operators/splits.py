@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from whospoke.functions.ordering import seeded_hash
 from whospoke.operators.ranking import exact_rank
 from whospoke.session import checkpoint
-from whospoke.sources.small import small_side
 
 SPLITS = ("train", "test", "valid")
 HOLDOUT_SIZE = 0.4
@@ -158,7 +157,7 @@ def equalize(df: DataFrame, seed: int, key: Sequence[str],
     keys = [F.col(k) for k in key]
     ranked = exact_rank(df.withColumn("_h", seeded_hash(seed, *keys)), "_h", list(key),
                         partition_by=[split, label], rank_col="_r")
-    return (ranked.join(small_side(smallest), on=split, how="inner")
+    return (ranked.join(smallest, on=split, how="inner")
             .where(F.col("_r") <= F.col("_m")).drop("_h", "_r", "_m"))
 
 
@@ -176,7 +175,7 @@ def label_dictionary(labels: DataFrame, label: str = "label") -> DataFrame:
 
 def encode(df: DataFrame, dictionary: DataFrame, label: str = "label") -> DataFrame:
     """Attach ``label_id`` from a label dictionary (joined behind a size check)."""
-    return df.join(small_side(dictionary), on=label, how="inner")
+    return df.join(dictionary, on=label, how="inner")
 
 
 def missing_labels(dataset: DataFrame, split: str = "split", label: str = "label") -> DataFrame:

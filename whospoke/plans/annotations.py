@@ -18,7 +18,7 @@ from whospoke.functions.labels import WHITE_SPACE, clean_label
 from whospoke.functions.paths import file_stem, resolve_against
 from whospoke.operators import splits
 from whospoke.operators.upsert import current_annotations, current_documents
-from whospoke.session import shared_dir
+from whospoke.session import fresh_dir
 from whospoke.sources.gecko import monologues
 from whospoke.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def gecko_annotations_to_manifest(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
     """Build the chunk manifest, write it as a table and return the written table."""
-    target = out_dir or shared_dir(spark, "manifest")
+    target = out_dir or fresh_dir(spark, "manifest")
     build_manifest(spark, data_dir).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -165,7 +165,7 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_manifest_paths(spark: SparkSession, data_dir: str,
                            dataset_dir: str | None = None) -> DataFrame:
     """Save the manifest as a dataset and resolve each chunk's audio against its folder."""
-    target = dataset_dir or shared_dir(spark, "dataset")
+    target = dataset_dir or fresh_dir(spark, "dataset")
     saved = gecko_annotations_to_manifest(spark, data_dir, target)
     return saved.select(*MANIFEST_KEY, "audio",
                         resolve_against(F.col("audio"), target).alias("audio_path"))
@@ -205,7 +205,7 @@ def prepare_holdout_dataset(spark: SparkSession, data_dir: str, seed: int = DEFA
     the label dictionary.  Nothing is written when no split covers all labels.
     """
     dataset = prepare_holdout(build_manifest(spark, data_dir), seed, equalize)
-    target = out_dir or shared_dir(spark, "prepared")
+    target = out_dir or fresh_dir(spark, "prepared")
     save_splits(dataset, os.path.join(target, "splits"))
     saved = load_splits(spark, os.path.join(target, "splits"))
     splits.split_counts(saved).write.mode("overwrite").parquet(os.path.join(target, "value_counts"))
@@ -237,7 +237,7 @@ def load_splits(spark: SparkSession, path: str) -> DataFrame:
 def save_load_splits(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Prepare the holdout dataset, save it partitioned by split and read it back."""
     dataset = prepare_holdout(build_manifest(spark, data_dir), seed)
-    path = save_splits(dataset, shared_dir(spark, "split_cache"))
+    path = save_splits(dataset, fresh_dir(spark, "split_cache"))
     return load_splits(spark, path)
 
 

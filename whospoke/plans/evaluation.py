@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from whospoke.functions.text import mean_pm_std, shortest_decimal
 from whospoke.operators import metrics
-from whospoke.session import shared_dir
-from whospoke.sources.small import small_side
+from whospoke.session import fresh_dir
 from whospoke.sources.tables import read_table
 
 
 def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = small_side(read_table(spark, data_dir, "models"))
+    models = read_table(spark, data_dir, "models")
     return metrics.counted_predictions(read_table(spark, data_dir, "predictions"), models)
 
 
@@ -24,7 +23,7 @@ def softmax_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_labels_from_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted label, scores and true label of each prediction, via the model's classes."""
-    models = small_side(read_table(spark, data_dir, "models"))
+    models = read_table(spark, data_dir, "models")
     decoded = metrics.decode_predictions(read_table(spark, data_dir, "predictions"), models)
     return decoded.select("pred_id", "model_name", "round", "true_label", "pred_label",
                           "pred_scores", "known_label")
@@ -88,7 +87,7 @@ def write_reports(reports: DataFrame, path: str) -> None:
 def write_eval_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluate every model and round, write its report file and return the reports."""
     reports = eval_reports(evaluate_model(spark, data_dir))
-    write_reports(reports, out_dir or shared_dir(spark, "eval_reports"))
+    write_reports(reports, out_dir or fresh_dir(spark, "eval_reports"))
     return reports
 
 
@@ -101,7 +100,7 @@ def summarize_trials(spark: SparkSession, data_dir: str, out_dir: str | None = N
     text = {m: mean_pm_std(F.col(f"mean_{m}"), F.col(f"std_{m}"), 0 if m == "duration" else 3)
             .alias(f"{m}_text") for m in ("accuracy", "precision", "recall", "duration")}
     out = summary.select("*", *text.values())
-    target = out_dir or shared_dir(spark, "trial_summary")
+    target = out_dir or fresh_dir(spark, "trial_summary")
     out.write.mode("overwrite").parquet(target + "/table")
     lines = F.concat_ws(" | ", "dataset_size", "accuracy_text", "precision_text", "recall_text",
                         "duration_text")

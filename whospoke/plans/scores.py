@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from whospoke.operators import scoring, timeline
 from whospoke.sources.tables import read_table
-from whospoke.sources.small import small_side
 
 # Relative standard deviation asked of the distinct-count sketches (1%).
 REACH_RSD = 0.01
@@ -48,7 +47,7 @@ def top_k_speakers(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
 
 def dense_score_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunk scores as a dense vector in each model's class order."""
-    models = small_side(read_table(spark, data_dir, "models"))
+    models = read_table(spark, data_dir, "models")
     return scoring.dense_scores(_scores(spark, data_dir), models)
 
 

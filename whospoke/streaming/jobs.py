@@ -150,7 +150,8 @@ def diarize_timeline_into(root: str):
         spark = batch.sparkSession
         rows = batch.where(F.col("turn_idx").isNotNull() & F.col("score").isNotNull())
         added = append_new(rows, scores, SCORE_KEY)
-        touched = added.select("recording_id", "model_name").distinct()
+        # from the batch, not the rows added: a batch replayed after a stop adds none
+        touched = rows.select("recording_id", "model_name").distinct()
         stored = spark.read.parquet(scores) if exists(scores) else added
         fresh = diarize_timeline(stored.join(touched, ["recording_id", "model_name"], "left_semi"))
         prev = timeline.latest(spark, before=epoch)

@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from whospoke.session import ensure_checkpoint_dir, shared_dir
@@ -27,8 +28,16 @@ def stream_root(spark: SparkSession, job: str, source: str) -> str:
     return shared_dir(spark, "streams", job, digest)
 
 
+def _storage(path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    sc = SparkContext.getOrCreate()
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(sc._jsc.hadoopConfiguration()), where
+
+
 def _finished(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "_SUCCESS"))
+    fs, where = _storage(os.path.join(path, "_SUCCESS"))
+    return fs.exists(where)
 
 
 def exists(path: str) -> bool:
@@ -57,10 +66,11 @@ class SnapshotTable:
         self.root = root
 
     def epochs(self) -> list[int]:
-        if not os.path.isdir(self.root):
+        fs, where = _storage(self.root)
+        if not fs.exists(where):
             return []
         found = []
-        for name in os.listdir(self.root):
+        for name in (status.getPath().getName() for status in fs.listStatus(where)):
             m = _EPOCH.match(name)
             if m and _finished(os.path.join(self.root, name)):
                 found.append(int(m.group(1)))
