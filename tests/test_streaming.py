@@ -45,3 +45,21 @@ def test_many_batches_and_restart(spark, job, sql, table):
     again = normalize(spark_rows(job(spark, split, max_files_per_trigger=1)))
     assert first == again
     assert_same(job(spark, split), split, sql)
+
+
+def test_timeline_survives_a_stop_between_append_and_snapshot(spark, tmp_path):
+    """A batch whose scores are stored but whose snapshot is missing is redone in full."""
+    from pyspark.sql import functions as F
+
+    from whospoke.operators.timeline import diarize_timeline
+    from whospoke.sources.tables import read_table
+    from whospoke.streaming import jobs
+    from whospoke.streaming.tables import append_new
+
+    batch = read_table(spark, data_dirs("sf0.001")[0], "chunk_scores")
+    rows = batch.where(F.col("turn_idx").isNotNull() & F.col("score").isNotNull())
+    append_new(rows, str(tmp_path / "scores"), jobs.SCORE_KEY)
+    timeline, merge = jobs.diarize_timeline_into(str(tmp_path))
+    merge(batch, 0)
+    expected = diarize_timeline(rows.dropDuplicates(jobs.SCORE_KEY))
+    assert sorted(map(tuple, timeline.latest(spark).collect())) == sorted(map(tuple, expected.collect()))
