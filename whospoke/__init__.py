@@ -4,13 +4,13 @@ The library turns speaker annotations, diarizer turns and classifier scores
 into chunk manifests, held-out dataset splits, trained speaker models,
 evaluation metrics and who-spoke-when timelines.  Everything relational is
 expressed with built-in Spark SQL expressions so Catalyst can prune, push down
-and code-generate it; Python runs on executors only where audio has to be
-decoded, embedded or diarized.
+and code-generate it; Python runs on executors only in the training-data
+operators (``llm``).
 
 Layout:
 
 * ``sources``   - readers with explicit schemas (tables, annotation documents,
-  file listings, audio decoding, catalogue validation).
+  file listings, catalogue validation).
 * ``functions`` - column-expression helpers (intervals, labels, paths, scores,
   seeded ordering, number formatting).
 * ``operators`` - DataFrame -> DataFrame building blocks (chunking, scoring,
