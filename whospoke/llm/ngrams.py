@@ -21,7 +21,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from whospoke.session import checkpoint
@@ -87,7 +87,10 @@ def gram_counts(texts: DataFrame) -> DataFrame:
 
 
 def estimate(counts: DataFrame) -> DataFrame:
-    """Modified Kneser-Ney estimates: (part, order, gram, n, p, context weight of the gram's context).
+    """Modified Kneser-Ney estimates: (part, order, gram, n, p, weight, total).
+
+    The weight and total count of a context stand in the row of its first gram
+    only; the total is null in the others.
 
     The highest order uses the counts, lower ones the number of different
     characters in front.  Each order has discounts for counts of 1, 2 and more,
@@ -113,15 +116,18 @@ def estimate(counts: DataFrame) -> DataFrame:
         cuts = table.groupBy("part").agg(discount(1, n1, n2), discount(2, n2, n3), discount(3, n3, n4))
         cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
         held = table.join(F.broadcast(cuts), "part").withColumn("cut", cut).withColumn("context", F.substring("gram", 1, order - 1))
-        contexts = held.groupBy("part", "context").agg(F.sum("n").alias("total"), F.sum("cut").alias("saved"))
-        held = held.join(contexts, ["part", "context"]).withColumn("weight", F.col("saved") / F.col("total"))
+        same = Window.partitionBy("part", "context")
+        held = held.withColumns({"total": F.sum("n").over(same), "saved": F.sum("cut").over(same), "first": F.min("gram").over(same)})
+        held = held.withColumn("weight", F.col("saved") / F.col("total"))
         if lower is None:
             below = held.crossJoin(F.broadcast(base.toDF("below")))
         else:
             below = held.join(lower.select("part", F.col("gram").alias("suffix"), F.col("p").alias("below")),
                               (held["gram"].substr(2, order - 1) == F.col("suffix")) & (held["part"] == lower["part"])).drop(lower["part"])
-        lower = checkpoint(below.select("part", F.lit(order).alias("order"), "gram", "n", "weight",
-                                        ((F.col("n") - F.col("cut")) / F.col("total") + F.col("weight") * F.col("below")).alias("p")))
+        lower = checkpoint(below.select(
+            "part", F.lit(order).alias("order"), "gram", "n",
+            ((F.col("n") - F.col("cut")) / F.col("total") + F.col("weight") * F.col("below")).alias("p"),
+            "weight", F.when(F.col("first") == F.col("gram"), F.col("total")).alias("total")))
         out = lower if out is None else out.union(lower)
     return out
 
@@ -130,15 +136,15 @@ def hash_arrays(estimates: DataFrame) -> dict[Any, Any]:
     """The model: for each order sorted keys with log2 probabilities, and with context weights."""
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for (part, order), x in rows.groupby(["part", "order"]):
-                codes = np.frombuffer("".join(x["gram"]).encode("utf-32-le"), np.uint32).astype(np.uint64)
-                ends = np.arange(1, len(x) + 1) * order - 1
-                for context, value in ((False, np.log2(x["p"])), (True, np.log2(x["weight"]))):
-                    keys = _keys(codes, ends, order, part, skip_last=context)
-                    yield pd.DataFrame({"place": _place(order, context, keys.astype(np.int64)), "value": value, "n": x["n"]})
+            for (part, order), grams in rows.groupby(["part", "order"]):
+                for context, x, value, n in ((False, grams, "p", "n"), (True, grams[grams["total"].notna()], "weight", "total")):
+                    codes = np.frombuffer("".join(x["gram"]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+                    keys = _keys(codes, np.arange(1, len(x) + 1) * order - 1, order, part, skip_last=context)
+                    yield pd.DataFrame({"place": _place(order, context, keys.astype(np.int64)), "value": np.log2(x[value]), "n": x[n].astype("int64")})
 
     mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
-    rows = estimates.mapInPandas(keyed, "place bigint, value double, n bigint").groupBy("place").agg(mean.cast("float").alias("value")).toArrow()
+    few = estimates.coalesce(estimates.sparkSession.sparkContext.defaultParallelism)  # so that tasks sum up more before the shuffle
+    rows = few.mapInPandas(keyed, "place bigint, value double, n bigint").groupBy("place").agg(mean.cast("float").alias("value")).toArrow()
     place, value = (rows[c].to_numpy() for c in ("place", "value"))
     order = np.argsort(place)
     place, value, model = place[order], value[order], {}

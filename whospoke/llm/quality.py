@@ -24,20 +24,29 @@ MIN_WORDS = 50
 MAX_REPEATED = 50   # percent of the words that repeat a passage
 BAND = 4.0          # half the width of the band, in robust standard deviations
 PRIOR_WORDS = 50    # words at the median added to each text, since short texts vary more
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOLS, _BLANKS = b"#*$%&|<>", b" \t\n\v\f\r"
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def repeated_words(words: Sequence[bytes]) -> int:
     """Words that stand in a window of three words found twice or more."""
-    windows = list(zip(words, words[1:], words[2:], strict=False))
-    counts = Counter(windows)
-    if len(counts) == len(windows):
+    if len(words) < 4:
+        return 0
+    each = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    key = (each[:-2] * _FACTOR + each[1:-1]) * _FACTOR + each[2:]
+    order = np.argsort(key)
+    same = np.diff(key[order]) == 0
+    if not same.any():
         return 0
-    again = np.fromiter((counts[x] > 1 for x in windows), bool, len(windows))
+    # equal windows have equal keys; those with equal keys are compared themselves
+    maybe = order[np.r_[same, False] | np.r_[False, same]].tolist()
+    windows = [(words[i], words[i + 1], words[i + 2]) for i in maybe]
+    counts = Counter(windows)
+    again = np.array([i for i, x in zip(maybe, windows, strict=True) if counts[x] > 1], int)
     covered = np.zeros(len(words), bool)
     for at in range(3):
-        covered[at:at + len(windows)] |= again
+        covered[again + at] = True
     return int(covered.sum())
 
 
