@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.DOTALL | re.IGNORECASE)
 _BLOCK = re.compile(r"</?(?:p|div|br|hr|h[1-6]|li|ul|ol|dl|dt|dd|table|tr|td|th|article|section|nav|main|header|footer|aside|pre|blockquote|figure|form|body|html|title)\b[^>]*>", re.IGNORECASE)
 _TAG = re.compile(r"<[!/?a-zA-Z][^>]*>")
-_BLANK = re.compile(r"[^\S\n]+")
-_LINES = re.compile(r" ?\n[ \n]*")
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
 _LINK = re.compile(r"<a\s[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.IGNORECASE)
 _RECORDS = "array<struct<record_type string, record_id string, block string, block_digest string, record string>>"
@@ -31,7 +29,8 @@ _RECORDS = "array<struct<record_type string, record_id string, block string, blo
 def plain_text(page: str) -> str:
     """The visible text of an HTML page, one block a line."""
     text = _TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub("", page)))
-    return _LINES.sub("\n", _BLANK.sub(" ", html.unescape(text))).strip()
+    lines = map(_line, html.unescape(text).split("\n"))
+    return "\n".join(filter(None, lines))
 
 
 def digest(block: bytes) -> str:
