@@ -82,6 +82,15 @@ def test_basic_quality_counts():
     assert quality.measure_text(None, []) == (0, 0, 0, 0, 0)
 
 
+def test_repeated_words_match_brute_force():
+    for length in range(40):
+        for kinds in (1, 2, 5):
+            words = [b"%d" % (i * i // 3 % 7 % kinds) for i in range(length)]
+            windows = [tuple(words[i:i + 3]) for i in range(length - 2)]
+            covered = {i + k for i, x in enumerate(windows) if windows.count(x) > 1 for k in range(3)}
+            assert quality.repeated_words(words) == len(covered)
+
+
 def test_models_tell_texts_apart(spark):
     target = spark.createDataFrame([("banana cabana " * 40,), (None,)], "text string")
     other = spark.createDataFrame([("zyx wvu tsr " * 40,), ("banana",)], "text string")
