@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
@@ -49,6 +50,32 @@ def test_near_duplicates_match_brute_force(docs):
         assert found[i] == min(near)
 
 
+def test_a_large_group_of_near_copies_matches_brute_force(spark):
+    # Made-up copies of one text, each with a few words changed, so that many pairs lie close to the threshold.
+    pick, rows = random.Random(5), []
+    for i in range(700):
+        words = [f"w{k}" for k in range(150)]
+        for _ in range(pick.choice((0, 1, 3, 5, 7, 9))):
+            words[pick.randrange(150)] = f"x{pick.randrange(1000)}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(w[k:k + 3]) for k in range(148)} for w in (text.split() for _, text in rows)]
+    lowest = list(range(len(rows)))
+
+    def root(i):
+        while lowest[i] != i:
+            i = lowest[i]
+        return i
+
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                low, high = sorted((root(i), root(j)))
+                lowest[high] = low
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85).collect()
+    assert len({root(i) for i in range(len(rows))}) > 20
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: root(i) for i in range(len(rows))}
+
+
 def test_mix_takes_the_targets(spark):
     rows = [(i, "w " * (i % 9 + 1), None if i % 3 == 0 else "s" + str(i % 3)) for i in range(3000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))

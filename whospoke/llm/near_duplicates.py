@@ -5,8 +5,10 @@
 2. MinHash signatures are cut into bands.  Nodes that share a band are
    candidates, but their pairs aren't listed: each node is compared with the
    smallest it shares a band with, then those still apart in a band with a few
-   members of its largest component.  Only what is left apart is compared with every node of the band,
-   so that each pair is either compared or known to be connected.
+   member of its largest component.  Only what is left apart is compared with
+   every node of its bands, so that each pair is either compared or known to be
+   connected.  The nodes are held in blocks for that, each text once, and the
+   ones left apart are sent past them, so that no pairs are listed there either.
 3. A candidate pair's signatures are compared batch by batch.  The pair is
    dropped once the probability that it is similar enough, given the matches so
    far, is below ``MISS``.
@@ -15,13 +17,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whospoke.llm import text
@@ -31,6 +33,7 @@ from whospoke.session import checkpoint
 BANDS, ROWS = 36, 6   # a pair of similarity 0.8 shares no band once in 50,000 cases
 BATCH = 24            # values of a signature compared at once
 MISS = 1e-6           # probability at which a candidate pair is given up
+BLOCK_NODES, BLOCK_BYTES = 256, 8 << 20   # nodes and bytes of text that a block holds, on average
 _HELD = 300_000       # words whose hashes a task remembers
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _SIGNED = "doc_id bigint, n_shingles bigint, set_key binary, signature binary, bands array<bigint>"
@@ -113,19 +116,25 @@ def least_matches(percent: int, miss: float = MISS) -> list[int]:
     return out
 
 
-def may_link(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series, percent: int, least: list[int]) -> np.ndarray:
-    """Which pairs of signatures survive all batches."""
-    small, large = np.minimum(n_a, n_b), np.maximum(n_a, n_b)
-    left = np.flatnonzero(100 * small >= percent * large)
-    x, y = (np.frombuffer(b"".join(side), np.uint8).reshape(len(side), -1) for side in (a, b))
-    matches = np.zeros(len(a), int)
+def may_link(x: np.ndarray, y: np.ndarray, n_x: np.ndarray, n_y: np.ndarray, percent: int, least: list[int]) -> np.ndarray:
+    """Places of the pairs of signatures (rows of x and y) that survive all batches."""
+    left = np.flatnonzero(100 * np.minimum(n_x, n_y) >= percent * np.maximum(n_x, n_y))
+    matches = np.zeros(len(y), int)
     for k, enough in enumerate(least):
         part = slice(k * BATCH, (k + 1) * BATCH)
         matches[left] += (x[left, part] == y[left, part]).sum(axis=1)
         left = left[matches[left] >= enough]
-    out = np.zeros(len(a), bool)
-    out[left] = True
-    return out
+    return left
+
+
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets share enough of all their shingles."""
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
+def _matrix(signatures: Iterable[bytes], n: int) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures), np.uint8).reshape(n, BANDS * ROWS)
 
 
 def verify(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -135,18 +144,16 @@ def verify(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, per
     @F.pandas_udf("boolean")
     def possible(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for a, b, n_a, n_b in batches:
-            yield pd.Series(may_link(a, b, n_a, n_b, percent, least) if len(a) else [], dtype=bool)
+            out = np.zeros(len(a), bool)
+            out[may_link(_matrix(a, len(a)), _matrix(b, len(b)), n_a.to_numpy(), n_b.to_numpy(), percent, least)] = True
+            yield pd.Series(out)
 
     @F.pandas_udf("boolean")
     def linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         hashes = _Hashes()
         sets = lru_cache(32)(lambda value: shingles(value, width, hashes))
         for a, b in batches:
-            out = []
-            for x, y in zip(map(sets, a), map(sets, b), strict=True):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pd.Series(out, dtype=bool)
+            yield pd.Series([similar(x, y, percent) for x, y in zip(map(sets, a), map(sets, b), strict=True)], dtype=bool)
 
     def side(table: DataFrame, end: str) -> DataFrame:
         return table.select(*(F.col(c).alias(end if c == "node" else f"{end}_{c}") for c in table.columns))
@@ -157,6 +164,68 @@ def verify(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, per
     return full.where(linked("a_text", "b_text")).select("a", "b")
 
 
+class Block:
+    """Nodes held in memory, which others are compared with one after the other."""
+
+    def __init__(self, nodes: list[dict], width: int, percent: int, least: list[int], hashes: dict[bytes, int]):
+        self.nodes, self.width, self.percent, self.least, self.hashes = nodes, width, percent, least, hashes
+        self.bands = np.array([n["bands"] for n in nodes], np.int64)
+        self.signatures = _matrix((n["signature"] for n in nodes), len(nodes))
+        self.sizes = np.array([n["n_shingles"] for n in nodes])
+        self.components = np.array([n["component"] for n in nodes])
+        self.sets: dict[int, np.ndarray] = {}
+
+    def _set(self, at: int) -> np.ndarray:
+        if at not in self.sets:
+            self.sets[at] = shingles(self.nodes[at]["text"], self.width, self.hashes)
+        return self.sets[at]
+
+    def links(self, node: dict) -> Iterator[int]:
+        """One similar node of each other component that has some among those that share a band."""
+        near = np.flatnonzero((self.bands == np.array(node["bands"])).any(axis=1) & (self.components != node["component"]))
+        signature = np.broadcast_to(np.frombuffer(node["signature"], np.uint8), (len(near), BANDS * ROWS))
+        left = near[may_link(signature, self.signatures[near], node["n_shingles"], self.sizes[near], self.percent, self.least)]
+        if not len(left):
+            return
+        own, joined = shingles(node["text"], self.width, self.hashes), set()
+        for at in left:
+            if self.components[at] not in joined and similar(own, self._set(at), self.percent):
+                joined.add(self.components[at])
+                yield self.nodes[at]["node"]
+
+
+def search_blocks(placed: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between nodes outside their band's main component and all nodes of their bands.
+
+    ``placed`` has (band, node, component, main), ``nodes`` the signature, bands
+    and text of each node.
+    """
+    members = placed.select("node", "component").distinct()
+    held = members.join(nodes, "node").agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    block = F.pmod(F.xxhash64("node"), F.lit(1 + max(held["n"] // BLOCK_NODES, held["bytes"] // BLOCK_BYTES))).alias("block")
+    asking = (placed.where("component != main").select("band", "node", "component")
+              .join(placed.select("band", block).distinct(), "band").select("node", "component", "block").distinct())
+    rows = members.select("node", "component", block, F.lit(False).alias("asks")).union(asking.withColumn("asks", F.lit(True)))
+    least = least_matches(percent)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, at, waiting, block = _Hashes(), None, [], None
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if row["block"] != at:
+                    at, waiting, block = row["block"], [], None
+                if not row["asks"]:
+                    waiting.append(row)
+                    continue
+                block = block or Block(waiting, width, percent, least, hashes)
+                found += ((row["node"], other) for other in block.links(row))
+            yield pa.RecordBatch.from_arrays([pa.array([link[end] for link in found], pa.int64()) for end in (0, 1)], names=["a", "b"])
+
+    dealt = rows.join(nodes, "node").repartition("block").sortWithinPartitions("block", "asks")
+    return dealt.mapInArrow(search, "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -177,27 +246,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     shared = buckets.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     members = checkpoint(buckets.join(shared, "band").select("band", "node", "hub").distinct())
     met = members.select("node").distinct()
-    compared = checkpoint(nodes.join(met, "node", "left_semi").select("node", "n_shingles", "signature"))
+    compared = checkpoint(nodes.join(met, "node", "left_semi").select("node", "n_shingles", "signature", "bands"))
     texts = checkpoint(docs.withColumnRenamed("doc_id", "node").join(met, "node", "left_semi"))
 
     # the sets of a document whose doc_id is repeated belong together
     own = checkpoint(some.join(sets, "set_key").select("doc_id", "node").distinct())
     together = own.join(own.groupBy("doc_id").agg(F.min("node").alias("a")), "doc_id").where("a != node").select("a", F.col("node").alias("b"))
     first = members.groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a")).where("a != b").select("a", "b")
-    links = checkpoint(together.union(verify(first, compared, texts, width, percent)))
+    links = checkpoint(together.union(verify(first, compared.drop("bands"), texts, width, percent)))
     found = connected_components(links)
-    for hubs in (1, 8, None):
+    for last in (False, True):
         placed = members.select("band", "node").join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-        sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-        main = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("n")).where("largest.n < n and n > 2")
-        placed = checkpoint(placed.join(main.select("band", F.col("largest.component").alias("main")), "band"))
-        apart = placed.where("component != main").select("band", F.col("node").alias("a"), F.col("component").alias("of"))
-        others = placed
-        if hubs:  # most nodes meet the largest component through a few of its members
-            place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("node")))
-            others = placed.where("component = main").withColumn("place", place).where(F.col("place") <= hubs)
-        pairs = apart.join(others, "band").where("component != of").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-        links = checkpoint(verify(pairs, compared, texts, width, percent))
+        sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub"))
+        main = sizes.groupBy("band").agg(F.max(F.struct("n", "component", "hub")).alias("largest"), F.sum("n").alias("n")).where("largest.n < n and n > 2")
+        placed = checkpoint(placed.join(main.select("band", F.col("largest.component").alias("main"), F.col("largest.hub").alias("hub")), "band"))
+        if last:
+            links = search_blocks(placed, compared.join(texts, "node"), width, percent)
+        else:
+            pairs = placed.where("component != main").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+            links = verify(pairs, compared.drop("bands"), texts, width, percent)
+        links = checkpoint(links)
         if not links.isEmpty():
             found = extend_components(found, links)
 
