@@ -25,7 +25,6 @@ CASES = [
     (turns.tumbling_chunks, turns.TUMBLING_CHUNKS_SQL),
     (turns.diarize_export_clips, turns.DIARIZE_EXPORT_CLIPS_SQL),
     (annotations.read_gecko_monologues, annotations.READ_GECKO_MONOLOGUES_SQL),
-    (annotations.upsert_current_annotations, annotations.UPSERT_CURRENT_ANNOTATIONS_SQL),
     (annotations.attach_audio, annotations.ATTACH_AUDIO_SQL),
     (annotations.annotation_beyond_recording, annotations.ANNOTATION_BEYOND_RECORDING_SQL),
     (annotations.gecko_annotations_to_manifest, annotations.GECKO_ANNOTATIONS_TO_MANIFEST_SQL),
@@ -71,3 +70,18 @@ def _file_cases():
 def test_file_and_catalog_jobs(spark, idx, data_dir):
     job, sql = _file_cases()[idx]
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_chunk_writer_refuses_shared_names_and_existing_targets(spark, tmp_path):
+    # Made-up chunks: two of them would write the same clip file.
+    unique = spark.createDataFrame([("a.wav",), ("b.wav",)], "audio string")
+    doubled = unique.union(unique.limit(1))
+    path = str(tmp_path / "chunks")
+    with pytest.raises(ValueError):
+        annotations.write_chunk_manifest(doubled, path)
+    assert not (tmp_path / "chunks").exists()
+    annotations.write_chunk_manifest(unique, path)
+    with pytest.raises(FileExistsError):
+        annotations.write_chunk_manifest(unique, path)
+    annotations.write_chunk_manifest(doubled, path, overwrite=True)
+    assert spark.read.parquet(path).count() == 3

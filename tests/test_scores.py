@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same
 from folders import data_dirs
+from whospoke.operators import timeline
 from whospoke.plans import scores
 
 CASES = [
@@ -18,7 +19,8 @@ CASES = [
     (scores.speaker_talk_time, scores.SPEAKER_TALK_TIME_SQL),
     (scores.timeline_coverage, scores.TIMELINE_COVERAGE_SQL),
     (scores.low_confidence_review_queue, scores.LOW_CONFIDENCE_REVIEW_QUEUE_SQL),
-    (scores.upsert_chunk_scores, scores.UPSERT_CHUNK_SCORES_SQL),
+    (scores.speaker_turn_stats, scores.SPEAKER_TURN_STATS_SQL),
+    (scores.turn_taking, scores.TURN_TAKING_SQL),
 ]
 
 
@@ -26,3 +28,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_expected_sql(spark, job, sql, data_dir):
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_turn_taking_by_hand(spark):
+    # a speaks, b interrupts, a follows after 50 ms, then c after an unknown speaker; d is long after in another bucket.
+    rows = [(0, 100, "a"), (80, 200, "b"), (250, 300, "a"), (300, 400, None), (400, 500, "c"), (2_000_500, 2_000_600, "d")]
+    segments = spark.createDataFrame([(1, "m", *r) for r in rows], "recording_id bigint, model_name string, start_ms bigint, end_ms bigint, label string")
+    found = {tuple(r) for r in timeline.turn_changes(segments).collect()}
+    assert found == {("m", "a", "b", 1, 1, None), ("m", "b", "a", 1, 0, 50.0), ("m", "c", "d", 1, 0, 2_000_000.0)}

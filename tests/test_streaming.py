@@ -6,11 +6,15 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same, normalize, spark_rows
 from folders import data_dirs
+from whospoke.operators.timeline import diarize_timeline
 from whospoke.plans import annotations, catalog, scores
+from whospoke.sources.tables import read_table
 from whospoke.streaming import jobs
+from whospoke.streaming.tables import append_new
 
 
 def _split_copy(spark, src_dir: str, names: list[str], parts: int = 3) -> str:
@@ -27,6 +31,7 @@ CASES = [
     (jobs.stream_current_annotations, annotations.UPSERT_CURRENT_ANNOTATIONS_SQL, "annotations"),
     (jobs.stream_ingest_recordings, catalog.INGEST_RECORDINGS_VALIDATED_SQL, "recordings"),
     (jobs.stream_diarize_timeline, scores.APPLY_DIARIZE_TIMELINE_SQL, "chunk_scores"),
+    (jobs.upsert_chunk_scores, scores.UPSERT_CHUNK_SCORES_SQL, "chunk_scores"),
 ]
 
 
@@ -49,13 +54,6 @@ def test_many_batches_and_restart(spark, job, sql, table):
 
 def test_timeline_survives_a_stop_between_append_and_snapshot(spark, tmp_path):
     """A batch whose scores are stored but whose snapshot is missing is redone in full."""
-    from pyspark.sql import functions as F
-
-    from whospoke.operators.timeline import diarize_timeline
-    from whospoke.sources.tables import read_table
-    from whospoke.streaming import jobs
-    from whospoke.streaming.tables import append_new
-
     batch = read_table(spark, data_dirs("sf0.001")[0], "chunk_scores")
     rows = batch.where(F.col("turn_idx").isNotNull() & F.col("score").isNotNull())
     append_new(rows, str(tmp_path / "scores"), jobs.SCORE_KEY)
@@ -63,3 +61,22 @@ def test_timeline_survives_a_stop_between_append_and_snapshot(spark, tmp_path):
     merge(batch, 0)
     expected = diarize_timeline(rows.dropDuplicates(jobs.SCORE_KEY))
     assert sorted(map(tuple, timeline.latest(spark).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_applying_a_batch_again_changes_nothing(spark, tmp_path):
+    """Both merged tables stay the same when their batches are applied twice."""
+    data_dir = data_dirs("odd")[0]
+    for into, table, sql in ((jobs.chunk_scores_into, "chunk_scores", scores.UPSERT_CHUNK_SCORES_SQL),
+                             (jobs.current_annotations_into, "annotations", annotations.UPSERT_CURRENT_ANNOTATIONS_SQL)):
+        current, merge = into(str(tmp_path / table))
+        rows = read_table(spark, data_dir, table)
+        late = F.pmod(F.xxhash64("recording_id", *(["label"] if table == "chunk_scores" else ["annotation_id"])), F.lit(2)) == 1
+        batches = [rows.where(~late), rows.where(late)]
+        for epoch in (0, 0, 1, 1, 0):
+            merge(batches[epoch], epoch)
+        assert_same(current.latest(spark), data_dir, sql)
+
+
+def test_documents_merge_as_one_batch(spark):
+    data_dir = data_dirs("sf0.01")[0]
+    assert_same(jobs.upsert_current_annotations(spark, data_dir), data_dir, annotations.UPSERT_CURRENT_ANNOTATIONS_SQL)

@@ -36,7 +36,7 @@ def merge_chunk_scores(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Fold a batch of raw score rows into a current table of the same shape.
 
     ``n_versions`` adds up; callers make re-application a no-op by recording
-    which batches were applied (see the streaming job).
+    which batches were applied.
     """
     incoming = current_chunk_scores(batch)
     both = current.select(*SCORE_COLUMNS).unionByName(incoming.select(*SCORE_COLUMNS))
@@ -53,21 +53,6 @@ def _doc_rank():
     return F.struct("submitted_at", "annotation_id")
 
 
-def current_annotations(documents: DataFrame) -> DataFrame:
-    """One row per recording: its current document and how many documents it has.
-
-    ``versions`` counts distinct annotation ids, so seeing a document twice
-    does not change it.
-    """
-    doc = F.struct("annotation_id", "annotation_file", "submitted_at",
-                   F.size(F.coalesce("monologues", F.array())).cast("int").alias("n_monologues"))
-    return (documents.groupBy("recording_id")
-            .agg(F.max_by(doc, _doc_rank()).alias("_doc"),
-                 F.count_distinct("annotation_id").alias("versions"))
-            .select("recording_id", "_doc.annotation_id", "_doc.annotation_file",
-                    "_doc.submitted_at", "versions", "_doc.n_monologues"))
-
-
 def current_documents(documents: DataFrame) -> DataFrame:
     """The full current document row per recording (monologues included)."""
     cols = [c for c in documents.columns if c != "recording_id"]

@@ -17,8 +17,8 @@ from whospoke.functions.intervals import MAX_CHUNK_MS, MIN_CHUNK_MS, window_span
 from whospoke.functions.labels import WHITE_SPACE, clean_label
 from whospoke.functions.paths import file_stem, resolve_against
 from whospoke.operators import splits
-from whospoke.operators.upsert import current_annotations, current_documents
-from whospoke.session import fresh_dir
+from whospoke.operators.upsert import current_documents
+from whospoke.session import fresh_dir, storage
 from whospoke.sources.gecko import monologues
 from whospoke.sources.tables import read_table
 
@@ -67,10 +67,13 @@ def build_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gecko_annotations_to_manifest(spark: SparkSession, data_dir: str,
-                                  out_dir: str | None = None) -> DataFrame:
-    """Build the chunk manifest, write it as a table and return the written table."""
+                                  out_dir: str | None = None, overwrite: bool = True) -> DataFrame:
+    """Build the chunk manifest, write it as a table and return the written table.
+
+    With ``overwrite`` off, an existing table or clip names used twice are errors.
+    """
     target = out_dir or fresh_dir(spark, "manifest")
-    build_manifest(spark, data_dir).write.mode("overwrite").parquet(target)
+    write_chunk_manifest(build_manifest(spark, data_dir), target, overwrite)
     return spark.read.parquet(target)
 
 
@@ -79,11 +82,6 @@ def read_gecko_monologues(spark: SparkSession, data_dir: str) -> DataFrame:
     return monologues(read_table(spark, data_dir, "annotations"))
 
 
-def upsert_current_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current document per recording, with the number of versions seen."""
-    return current_annotations(read_table(spark, data_dir, "annotations"))
-
-
 def attach_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per recording: its file and the annotated intervals matched to it."""
     mono = monologues(read_table(spark, data_dir, "annotations"))
@@ -139,10 +137,11 @@ def write_chunk_manifest(chunks: DataFrame, path: str, overwrite: bool = False)
     FileExistsError and clip names that two chunks share raise ValueError,
     since writing their files would silently replace one with the other.
     """
-    if os.path.isfile(path):
+    fs, where = storage(path)
+    if fs.exists(where) and not fs.getFileStatus(where).isDirectory():
         raise NotADirectoryError(path)
     if not overwrite:
-        if os.path.exists(path):
+        if fs.exists(where):
             raise FileExistsError(path)
         clash = name_collisions(chunks.withColumn(
             "annotation_id", F.col("annotation_id") if "annotation_id" in chunks.columns

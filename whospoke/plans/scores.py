@@ -66,6 +66,16 @@ def speaker_talk_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.talk_time(apply_diarize_timeline(spark, data_dir))
 
 
+def speaker_turn_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of turns per model and speaker, their mean and longest length."""
+    return timeline.turn_stats(apply_diarize_timeline(spark, data_dir))
+
+
+def turn_taking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who speaks after whom, how often by interrupting, and after what pause."""
+    return timeline.turn_changes(apply_diarize_timeline(spark, data_dir))
+
+
 def timeline_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known versus unknown timeline time per recording and model."""
     return timeline.coverage(apply_diarize_timeline(spark, data_dir))
@@ -113,13 +123,6 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str,
                     F.col("_q")[1].alias("q90"), F.col("_q")[2].alias("q99")))
 
 
-def upsert_chunk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current score per chunk and label, folding the whole table into an empty one."""
-    from whospoke.operators.upsert import current_chunk_scores
-
-    return current_chunk_scores(_scores(spark, data_dir))
-
-
 # Expected results of the jobs above, written as DuckDB SQL over the tables
 # (registered as views under their names), for tests that compare the two.
 
@@ -243,3 +246,18 @@ SELECT c.recording_id, c.model_name, c.turn_idx, c.chunk_idx,
          AS INTEGER) AS n_unknown
 FROM c JOIN models m USING (model_name)
 """
+
+SPEAKER_TURN_STATS_SQL = f"""
+SELECT model_name, label, count(*) AS n_turns, avg(end_ms - start_ms) AS mean_turn_ms,
+       max(end_ms - start_ms) AS longest_turn_ms
+FROM ({APPLY_DIARIZE_TIMELINE_SQL}) GROUP BY model_name, label
+"""
+
+TURN_TAKING_SQL = f"""
+WITH segments AS ({APPLY_DIARIZE_TIMELINE_SQL}),
+p AS (SELECT *, lag(label) OVER w AS from_label, start_ms - lag(end_ms) OVER w AS pause FROM segments
+      WINDOW w AS (PARTITION BY recording_id, model_name ORDER BY start_ms, end_ms, label NULLS FIRST))
+SELECT model_name, from_label, label AS to_label, count(*) AS n_changes,
+       count(*) FILTER (pause < 0) AS n_interruptions, avg(pause) FILTER (pause >= 0) AS mean_pause_ms
+FROM p WHERE from_label <> label GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -80,6 +81,13 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return shared_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def storage(path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    sc = SparkContext.getOrCreate()
+    where = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(sc._jsc.hadoopConfiguration()), where
+
+
 def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut a long lineage with a reliable checkpoint in the shared folder."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -90,7 +98,7 @@ def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "shared_dir", "fresh_dir", "checkpoint",
+__all__ = ["build_session", "ensure_checkpoint_dir", "shared_dir", "fresh_dir", "storage", "checkpoint",
            "ship_package"]
 
 

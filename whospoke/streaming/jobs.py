@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whospoke.operators.timeline import diarize_timeline
-from whospoke.session import ensure_checkpoint_dir
-from whospoke.operators.upsert import ANNOTATION_COLUMNS
+from whospoke.operators.upsert import ANNOTATION_COLUMNS, current_chunk_scores, merge_chunk_scores
+from whospoke.session import ensure_checkpoint_dir, fresh_dir
 from whospoke.sources.recordings import validate
-from whospoke.sources.tables import stream_table
+from whospoke.sources.tables import read_table, stream_table
 from whospoke.streaming.tables import SnapshotTable, append_new, exists, stream_root
 
 TURN_KEY = ["recording_id", "run_id", "turn_idx"]
@@ -103,6 +103,37 @@ def stream_current_annotations(spark: SparkSession, data_dir: str,
     return current.latest(spark)
 
 
+def upsert_current_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge a folder's annotation documents, as one batch, into a table of current ones."""
+    current, merge = current_annotations_into(fresh_dir(spark, "current_annotations"))
+    merge(read_table(spark, data_dir, "annotations"), 0)
+    return current.latest(spark)
+
+
+def chunk_scores_into(root: str):
+    """Merge function keeping the current score per chunk and label.
+
+    A batch is known by its epoch and merged into the snapshot before it, so
+    applying it again writes the same snapshot and counts no row twice.
+    """
+    current = SnapshotTable(os.path.join(root, "current"))
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        prev = current.latest(batch.sparkSession, before=epoch)
+        current.commit(current_chunk_scores(batch) if prev is None else merge_chunk_scores(prev, batch), epoch)
+
+    return current, merge
+
+
+def upsert_chunk_scores(spark: SparkSession, data_dir: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge the scores that have arrived since the last run into the table of current ones."""
+    root = stream_root(spark, "chunk_scores", data_dir)
+    current, merge = chunk_scores_into(root)
+    run_available(stream_table(spark, data_dir, "chunk_scores", max_files_per_trigger), os.path.join(root, "checkpoint"), merge)
+    return current.latest(spark)
+
+
 def ingest_recordings_into(root: str):
     catalogue = os.path.join(root, "catalogue")
     quarantine = os.path.join(root, "quarantine")

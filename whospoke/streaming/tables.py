@@ -14,10 +14,9 @@ import os
 import re
 from collections.abc import Sequence
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from whospoke.session import ensure_checkpoint_dir, shared_dir
+from whospoke.session import ensure_checkpoint_dir, shared_dir, storage
 
 _EPOCH = re.compile(r"^epoch=(\d+)$")
 
@@ -28,15 +27,8 @@ def stream_root(spark: SparkSession, job: str, source: str) -> str:
     return shared_dir(spark, "streams", job, digest)
 
 
-def _storage(path: str):
-    """The Hadoop file system that holds ``path``, and the path as it takes it."""
-    sc = SparkContext.getOrCreate()
-    where = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(sc._jsc.hadoopConfiguration()), where
-
-
 def _finished(path: str) -> bool:
-    fs, where = _storage(os.path.join(path, "_SUCCESS"))
+    fs, where = storage(os.path.join(path, "_SUCCESS"))
     return fs.exists(where)
 
 
@@ -66,7 +58,7 @@ class SnapshotTable:
         self.root = root
 
     def epochs(self) -> list[int]:
-        fs, where = _storage(self.root)
+        fs, where = storage(self.root)
         if not fs.exists(where):
             return []
         found = []
