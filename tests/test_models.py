@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from folders import data_dirs
@@ -54,3 +55,26 @@ def test_numeric_round_order(spark):
         os.makedirs(os.path.join(root, f"round-{r}", "metrics"))
     assert models.saved_rounds(root) == [2, 9, 10]
     assert classifier.SpeakerModel.is_saved(os.path.join(root, "round-10", "model"))
+
+
+def test_training_goes_on_with_new_speakers(spark):
+    # Made-up features: each speaker has one feature of its own.
+    def chunks(*speakers):
+        rows = [(10 * s + i, f"s{s}", [float(k == s) + 0.01 * ((i + k) % 3) for k in range(32)]) for s in speakers for i in range(10)]
+        return spark.createDataFrame(rows, "chunk_id bigint, label string, features array<float>")
+
+    first = classifier.fit(chunks(1, 2), 1)
+    with pytest.raises(ValueError):
+        classifier.fit(chunks(2, 3), 1, start=first)
+    kept = classifier.resized_weights(first, ["s2", "s1"]).toArray().reshape(-1, 2)
+    assert (kept[:, ::-1].ravel() == first.net.weights.toArray()).all()
+    second = classifier.fit(chunks(0, 2, 3), 1, start=first, new_labels=True)
+    assert second.labels == ["s0", "s2", "s3"]
+    assert classifier.predict(second, chunks(0, 2, 3)).where("label != pred_label").isEmpty()
+
+
+def test_new_and_known_speakers_are_told_apart_after_finetuning(spark):
+    found = models.finetune_new_speakers(spark, data_dirs("sf0.01")[0])
+    right = F.avg((F.col("pred_label") == F.col("true_label")).cast("int"))
+    shares = {r["is_new"]: r["right"] for r in found.groupBy("is_new").agg(right.alias("right")).collect()}
+    assert set(shares) == {True, False} and min(shares.values()) >= 0.8

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from whospoke.functions.text import mean_pm_std
 from whospoke.operators import classifier, metrics, splits
-from whospoke.session import data_key, shared_dir
+from whospoke.session import data_key, fresh_dir, path_exists, shared_dir, storage
 from whospoke.sources.tables import read_table
 
 DEFAULT_SEED = 42
@@ -59,6 +59,27 @@ def predict_speakers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return classifier.predict(model, usable).select("chunk_id", "recording_id", "pred_label", "score")
 
 
+def finetune_new_speakers(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                          out_dir: str | None = None) -> DataFrame:
+    """Fit and save a model of the first half of the speakers, then train it on for all of them.
+
+    Returns the resized model's held-out predictions; ``is_new`` marks speakers
+    that the first model didn't know.
+    """
+    rows = _rows(spark, data_dir, seed)
+    train = rows.where(~F.col("held_out"))
+    labels = [r["label"] for r in splits.label_dictionary(train).orderBy("label_id").collect()]
+    known = F.col("label").isin(labels[:(len(labels) + 1) // 2])
+    target = out_dir or fresh_dir(spark, "finetuned_model")
+    base, resized = os.path.join(target, "base"), os.path.join(target, "resized")
+    classifier.fit(train.where(known), seed).save(base)
+    model = classifier.fit(train, seed, start=classifier.SpeakerModel.load(spark, base), new_labels=True)
+    model.save(resized)
+    is_new = ~F.col("true_label").isin(labels[:(len(labels) + 1) // 2])
+    return _held_out_predictions(model, rows).select(
+        "chunk_id", "recording_id", "true_label", is_new.alias("is_new"), "pred_label", "score")
+
+
 def _round_metrics(model: classifier.SpeakerModel, rows: DataFrame, rnd: int) -> DataFrame:
     preds = _held_out_predictions(model, rows).withColumn("round", F.lit(rnd))
     counts = metrics.class_counts(preds.withColumn("p_true", F.lit(1.0)), ["round"])
@@ -68,13 +89,14 @@ def _round_metrics(model: classifier.SpeakerModel, rows: DataFrame, rnd: int) ->
 
 def saved_rounds(root: str) -> list[int]:
     """Complete saved rounds under ``root``, in numeric order."""
-    if not os.path.isdir(root):
+    fs, where = storage(root)
+    if not fs.exists(where):
         return []
     found = []
-    for name in os.listdir(root):
+    for name in (status.getPath().getName() for status in fs.listStatus(where)):
         m = ROUND_DIR.match(name)
         if m and classifier.SpeakerModel.is_saved(os.path.join(root, name, "model")) \
-                and os.path.isdir(os.path.join(root, name, "metrics")):
+                and path_exists(os.path.join(root, name, "metrics")):
             found.append(int(m.group(1)))
     return sorted(found)
 

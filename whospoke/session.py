@@ -88,6 +88,12 @@ def storage(path: str):
     return where.getFileSystem(sc._jsc.hadoopConfiguration()), where
 
 
+def path_exists(path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark can reach."""
+    fs, where = storage(path)
+    return fs.exists(where)
+
+
 def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cut a long lineage with a reliable checkpoint in the shared folder."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -98,7 +104,7 @@ def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "shared_dir", "fresh_dir", "storage", "checkpoint",
+__all__ = ["build_session", "ensure_checkpoint_dir", "shared_dir", "fresh_dir", "storage", "path_exists", "checkpoint",
            "ship_package"]
 
 
