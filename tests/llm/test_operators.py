@@ -109,6 +109,17 @@ def test_basic_quality_counts():
     assert quality.measure_text(None, []) == (0, 0, 0, 0, 0)
 
 
+def test_copies_of_one_text_leave_the_others_in_the_band(spark):
+    # Made-up texts of one vocabulary; one of them is repeated until it fills two thirds of the rows.
+    pick = random.Random(4)
+    vocabulary = ["".join(pick.choices("abcdefghij", k=pick.randint(2, 8))) for _ in range(400)]
+    texts = [" ".join(pick.choices(vocabulary, k=150)) for _ in range(100)]
+    rows = [(i, text, "en") for i, text in enumerate(texts + texts[:1] * 200)]
+    kept = {r["doc_id"] for r in quality.keep_good(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()}
+    assert len(kept & set(range(1, 100))) >= 97
+    assert kept >= {0, *range(100, 300)}
+
+
 def test_repeated_words_match_brute_force():
     for length in range(40):
         for kinds in (1, 2, 5):

@@ -1,7 +1,7 @@
 """Quality rules: basic counts, then a perplexity band for each language.
 
-A modified Kneser-Ney model of each language, counted over all documents, gives
-the bits that a document's words take.  Most documents of a language lie close
+A modified Kneser-Ney model of each language, counted over all different texts,
+gives the bits that a document's words take.  Most documents of a language lie close
 together; those far above (symbols, shouting, other languages) or far below
 (tables, fragments) its median are rejected.  Labels are not needed.
 """
@@ -23,6 +23,7 @@ from whospoke.session import checkpoint
 MIN_WORDS = 50
 MAX_REPEATED = 50   # percent of the words that repeat a passage
 BAND = 4.0          # half the width of the band, in robust standard deviations
+BROADCAST = 1_000_000   # digests of copied texts that are sent to all tasks; more are joined by a shuffle
 PRIOR_WORDS = 50    # words at the median added to each text, since short texts vary more
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SYMBOLS, _BLANKS = b"#*$%&|<>", b" \t\n\v\f\r"
@@ -59,17 +60,34 @@ def measure_text(value: str | None, words: Sequence[bytes]) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
+def distinct_texts(docs: DataFrame) -> DataFrame:
+    """(part, text): each different text of a language once; only texts with copies are shuffled."""
+    key = ["part", "digest"]
+    texts = docs.select(_language().alias("part"), "text", _digest().alias("digest"))
+    copied = checkpoint(texts.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1 and digest is not null").select(key))
+    n = copied.count()
+    if not n:
+        return texts.select("part", "text")
+    copied = F.broadcast(copied) if n <= BROADCAST else copied
+    once = texts.join(copied, key, "left_semi").dropDuplicates(key)
+    return texts.join(copied, key, "left_anti").select("part", "text").union(once.select("part", "text"))
+
+
 def language_model(docs: DataFrame) -> dict[Any, Any]:
-    """One n-gram model for each language of the documents."""
-    return ngrams.hash_arrays(ngrams.estimate(checkpoint(ngrams.gram_counts(docs.select(_language().alias("part"), "text")))))
+    """One n-gram model for each language of the documents, in which copies of a text weigh no more than one."""
+    return ngrams.hash_arrays(ngrams.estimate(checkpoint(ngrams.gram_counts(distinct_texts(docs)))))
 
 
 def _language() -> Column:
     return F.coalesce("lang", F.lit(""))
 
 
+def _digest() -> Column:
+    return F.unhex(F.md5("text"))
+
+
 def measure(docs: DataFrame, model: dict[Any, Any], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """row (a struct of the ``keep`` columns), language, the counts, bits and base_failed."""
+    """row (a struct of the ``keep`` columns), language, the text's digest, the counts, bits and base_failed."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(", ".join(f"{x} bigint" for x in _MEASURES) + ", bits double")
@@ -87,14 +105,17 @@ def measure(docs: DataFrame, model: dict[Any, Any], keep: Sequence[str] = ("doc_
                          for value, words, language in zip(texts[part], split, languages[part], strict=True)]
             yield pd.DataFrame(rows, columns=[*_MEASURES, "bits"])
 
-    out = docs.select(F.struct(*keep).alias("row"), _language().alias("language"), measured("text", _language()).alias("m"))
+    out = docs.select(F.struct(*keep).alias("row"), _language().alias("language"), _digest().alias("digest"), measured("text", _language()).alias("m"))
     few, repeats = F.col("m.n_words") < MIN_WORDS, 100 * F.col("m.n_repeat_words") > MAX_REPEATED * F.col("m.n_words")
-    return out.select("row", "language", "m.*", (few | repeats).alias("base_failed"))
+    return out.select("row", "language", "digest", "m.*", (few | repeats).alias("base_failed"))
 
 
 def bands(measured: DataFrame) -> DataFrame:
-    """(language, middle, low, high): bits a word, from all documents that pass the basic rules."""
-    passed = measured.where("not base_failed")
+    """(language, middle, low, high): bits a word, from all texts that pass the basic rules.
+
+    Each different text counts once, so that copies of one don't narrow the band.
+    """
+    passed = measured.where("not base_failed").dropDuplicates(["language", "digest"])
     middle = passed.groupBy("language").agg(F.percentile_approx(F.col("bits") / F.col("n_words"), 0.5).alias("middle"))
     spread = (passed.join(middle, "language").groupBy("language", "middle")
               .agg((F.percentile_approx(F.abs(_smoothed() - F.col("middle")), 0.5) * 1.4826 * BAND).alias("width")))
