@@ -76,6 +76,20 @@ def test_a_large_group_of_near_copies_matches_brute_force(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: root(i) for i in range(len(rows))}
 
 
+def test_near_copies_that_share_a_passage_with_an_earlier_text_meet(spark):
+    # Made-up triples: two near copies, and an earlier text with seven tenths of their words.
+    pick, rows = random.Random(3), []
+    for i in range(700):
+        words = [f"t{i}w{k}" for k in range(150)]
+        near = list(words)
+        for at in pick.sample(range(150), 3):
+            near[at] = f"t{i}x{at}"
+        earlier = words[:105] + [f"t{i}z{k}" for k in range(45)]
+        rows += [(3 * i, " ".join(earlier)), (3 * i + 1, " ".join(words)), (3 * i + 2, " ".join(near))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - (i % 3 == 2) for i in range(len(rows))}
+
+
 def test_mix_takes_the_targets(spark):
     rows = [(i, "w " * (i % 9 + 1), None if i % 3 == 0 else "s" + str(i % 3)) for i in range(3000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))

@@ -256,9 +256,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = checkpoint(together.union(verify(first, compared.drop("bands"), texts, width, percent)))
     found = connected_components(links)
     for last in (False, True):
+        # the first of these rounds compares the two nodes of a band of two with each other
+        least = 3 if last else 2
         placed = members.select("band", "node").join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
         sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub"))
-        main = sizes.groupBy("band").agg(F.max(F.struct("n", "component", "hub")).alias("largest"), F.sum("n").alias("n")).where("largest.n < n and n > 2")
+        main = sizes.groupBy("band").agg(F.max(F.struct("n", "component", "hub")).alias("largest"), F.sum("n").alias("n")).where(f"largest.n < n and n >= {least}")
         placed = checkpoint(placed.join(main.select("band", F.col("largest.component").alias("main"), F.col("largest.hub").alias("hub")), "band"))
         if last:
             links = search_blocks(placed, compared.join(texts, "node"), width, percent)
