@@ -160,6 +160,21 @@ def test_license_is_inherited_from_the_nearest_directory(spark):
                              ("/a/b/c/y.py", "Apache-2.0"): 1, ("/z.py", None): 2, (None, "CC-BY-NC-4.0"): 1})
 
 
+def test_full_texts_and_headers_are_recognised_and_inherited(spark):
+    rows, expected = [], {}
+    for path in licenses.TEXTS.glob("*.txt"):
+        name, text = path.name.removesuffix(".txt"), path.read_text()
+        license = name.removesuffix(".header")
+        if name == license:
+            rows += [(f"/{name}/LICENSE", f"Copyright (c) 2020 Some Author\n\n{text}"), (f"/{name}/src/x.py", "code")]
+            expected |= {f"/{name}/LICENSE": license, f"/{name}/src/x.py": license}
+        else:
+            rows.append((f"/{name}.py", "# Copyright 2020 Some Author\n# " + text.replace("\n", "\n# ") + "\nimport os\n"))
+            expected[f"/{name}.py"] = license
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in found} == expected
+
+
 def test_best_branch_is_formatted_and_reads_back(spark):
     # Invented chat turns that hold the template's own control strings.
     rows = [("t", 1, None, "user", "<|end|>\n\\", 1.0), ("t", 2, 1, "assistant", "<|user|>\n<", 0.0), ("t", 3, 1, "assistant", "a\\<|end|>", 5.0), ("t", 4, 3, "user", None, None)]

@@ -1,8 +1,8 @@
 """License scans: which license each file of a tree stands under.
 
 Notices are the lines that speak of a license or copyright, and the whole text
-of license files.  Their sparse TF-IDF vectors are compared with short license
-templates.  A file without a notice of its own inherits from the nearest
+of license files.  Their sparse TF-IDF vectors are compared with those of short
+notices, standard headers and full license texts.  A file without a notice of its own inherits from the nearest
 directory above it that has a license file.
 
 Notices repeat a lot, so each different one is compared once.
@@ -10,13 +10,16 @@ Notices repeat a lot, so each different one is compared once.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whospoke.session import checkpoint
 
-# License identifiers and the notices that name them.
-TEMPLATES = [
+# License identifiers and short notices that name them.
+NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -32,6 +35,20 @@ TEMPLATES = [
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 NOTICE = r"(?i)licen[cs]e|copyright|permission is hereby granted|redistribution and use"
 MIN_COSINE = 0.6
+TEXTS = Path(__file__).parent / "license_texts"   # full texts, and headers for source files
+
+
+def license_templates() -> list[tuple[str, str]]:
+    """License identifiers with short notices, full texts and headers.
+
+    License files are compared whole, other files by their notice lines alone, so
+    each text is there in both forms.  The Affero license repeats the GPL's text
+    under its own name.
+    """
+    texts = [(path.name.removesuffix(".txt").removesuffix(".header"), path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
+    texts += [("AGPL-3.0", re.sub("(?i)(GNU) (General)", r"\1 Affero \2", text)) for name, text in texts if name == "GPL-3.0"]
+    lines = [(name, "\n".join(line for line in text.split("\n") if re.search(NOTICE, line))) for name, text in texts]
+    return sorted({*NOTICES, *texts, *lines})
 
 
 def _terms(text: Column) -> Column:
@@ -81,7 +98,7 @@ def scan_licenses(files: DataFrame, keep: tuple[str, ...] = (), min_cosine: floa
     read = checkpoint(files.select(F.struct(*keep, "path").alias("row"), folder.alias("folder"), is_license.alias("is_license"), F.nullif(notice, F.lit("")).alias("notice"))
                       .withColumn("digest", F.md5("notice")))
     notices = read.where("digest is not null").groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.first("notice").alias("notice"))
-    templates = files.sparkSession.createDataFrame(TEMPLATES, "license string, notice string")
+    templates = files.sparkSession.createDataFrame(license_templates(), "license string, notice string")
     matches = match_notices(notices, templates, min_cosine)
     own = checkpoint(read.drop("notice").join(matches, "digest", "left"))
 
