@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,6 +144,13 @@ def test_repeated_words_match_brute_force():
             assert quality.repeated_words(words) == len(covered)
 
 
+def test_each_ngram_has_its_own_key():
+    order = quality.ngrams.ORDER
+    codes = np.array([(i // 26 ** k) % 26 + 97 for i in range(300_000) for k in range(order)], np.uint64)
+    ends = np.arange(1, 300_001) * order - 1
+    assert len(np.unique(quality.ngrams._keys(codes, ends, order, "en"))) == 300_000
+
+
 def test_models_tell_texts_apart(spark):
     target = spark.createDataFrame([("banana cabana " * 40,), (None,)], "text string")
     other = spark.createDataFrame([("zyx wvu tsr " * 40,), ("banana",)], "text string")

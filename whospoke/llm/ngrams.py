@@ -6,9 +6,9 @@ background) that share one vocabulary.  Tasks first sum up the words of their
 own rows, then the n-grams of those words, so that only n-gram counts are
 shuffled.
 
-The estimates go into hash arrays sorted by key, one for each order.  A key has
-SLOT_BITS bits, which bounds the arrays, and what is broadcast, at any size of
-the corpus; n-grams that share a key share their count-weighted mean.
+The estimates go into arrays sorted by key, one for each order.  A key has 64
+bits, so that each n-gram has its own and unseen ones are known as such; the
+arrays, and what is broadcast, grow with the number of different n-grams.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from whospoke.session import checkpoint
 
 ORDER = 5
-SLOT_BITS = 22
 _HELD = 300_000  # distinct words that a task sums up before it passes their n-grams on
 TEXTS = 2_000    # texts whose new words are worked out at once
 _GRAMS = "part string, gram string, n bigint"
@@ -53,7 +52,7 @@ def _keys(codes: np.ndarray, ends: np.ndarray, order: int, part: str, skip_last:
     for back in range(int(skip_last), order):
         key = (key ^ codes[ends - back]) * np.uint64(0xFF51AFD7ED558CCD)
         key ^= key >> np.uint64(32)
-    return (key & np.uint64((1 << SLOT_BITS) - 1)).astype(np.uint32)
+    return key
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
@@ -140,26 +139,22 @@ def hash_arrays(estimates: DataFrame) -> dict[Any, Any]:
                 for context, x, value, n in ((False, grams, "p", "n"), (True, grams[grams["total"].notna()], "weight", "total")):
                     codes = np.frombuffer("".join(x["gram"]).encode("utf-32-le"), np.uint32).astype(np.uint64)
                     keys = _keys(codes, np.arange(1, len(x) + 1) * order - 1, order, part, skip_last=context)
-                    yield pd.DataFrame({"place": _place(order, context, keys.astype(np.int64)), "value": np.log2(x[value]), "n": x[n].astype("int64")})
+                    yield pd.DataFrame({"place": 2 * order + context, "key": keys.view(np.int64), "value": np.log2(x[value]), "n": x[n].astype("int64")})
 
     mean = F.sum(F.col("value") * F.col("n")) / F.sum("n")
     few = estimates.coalesce(estimates.sparkSession.sparkContext.defaultParallelism)  # so that tasks sum up more before the shuffle
-    rows = few.mapInPandas(keyed, "place bigint, value double, n bigint").groupBy("place").agg(mean.cast("float").alias("value")).toArrow()
-    place, value = (rows[c].to_numpy() for c in ("place", "value"))
-    order = np.argsort(place)
-    place, value, model = place[order], value[order], {}
+    rows = few.mapInPandas(keyed, "place int, key bigint, value double, n bigint").groupBy("place", "key").agg(mean.cast("float").alias("value")).toArrow()
+    place, key, value = (rows[c].to_numpy() for c in ("place", "key", "value"))
+    key, model = key.view(np.uint64), {}
     for n in range(1, ORDER + 1):
         for context in (False, True):
-            first, last = np.searchsorted(place, [_place(n, context, 0), _place(n, context, 1 << SLOT_BITS)])
-            model[n, context] = (place[first:last] - _place(n, context, 0)).astype(np.uint32), value[first:last]
+            at = np.flatnonzero(place == 2 * n + context)
+            at = at[np.argsort(key[at])]
+            model[n, context] = key[at], value[at]
     least = estimates.where("order = 1").agg(F.countDistinct("gram")).first()[0]
     return model | {"unseen": -np.log2(least + 1.0)}
 
 
-def _place(order: int, context: bool, key: Any) -> Any:
-    return (2 * order + context << SLOT_BITS) + key
-
-
 def _look_up(model: dict[Any, Any], order: int, context: bool, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Values of some keys, and which of them the model has."""
     known, values = model[order, context]
