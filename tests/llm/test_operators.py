@@ -199,6 +199,12 @@ def test_records_refer_to_their_response():
     assert conversion[2] == "Hi\nyou\nx" and "WARC-Refers-To: <urn:uuid:1>\r\n" in conversion[4]
 
 
+def test_text_behind_an_open_head_or_a_closed_svg_is_kept():
+    assert warc.plain_text("<head><meta charset=utf-8><title>T</title><style>a{}</style><body><p>Hi") == "Hi"
+    assert warc.plain_text("<head><title>T</title><p>Hi") == "Hi"
+    assert warc.plain_text("<p>a<svg class='x'/>b<p>c<svg><text>no</text></svg>d") == "ab\ncd"
+
+
 def test_no_rows_give_no_rows(spark):
     empty = spark.createDataFrame([], DOCS)
     for job in (fingerprints.compare_edits, mixing.mix_sources, near_duplicates.near_duplicates, quality.keep_good):
