@@ -91,6 +91,12 @@ def test_near_copies_that_share_a_passage_with_an_earlier_text_meet(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - (i % 3 == 2) for i in range(len(rows))}
 
 
+def test_one_row_of_each_group_stays(spark, docs):
+    again = docs.union(docs.where("doc_id in (1, 7)")).union(spark.createDataFrame([(None, "no id", "en", "a", "x")] * 2, DOCS))
+    kept = Counter(r["doc_id"] for r in near_duplicates.drop_near_duplicates(again).collect())
+    assert kept == Counter({1: 1, 4: 1, 5: 1, 6: 1, 7: 1, None: 2})
+
+
 def test_mix_takes_the_targets(spark):
     rows = [(i, "w " * (i % 9 + 1), None if i % 3 == 0 else "s" + str(i % 3)) for i in range(3000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))

@@ -284,5 +284,15 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller doc_id in their group."""
-    return docs.join(near_duplicates(docs, **options).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group, that of the smallest doc_id.
+
+    Of rows that repeat its doc_id the first by text, then by the other columns,
+    stays.  Rows without a doc_id all stay.
+    """
+    kept = docs.join(near_duplicates(docs, **options).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    repeated = checkpoint(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and doc_id is not null").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    first = F.min(F.struct("text", *(c for c in docs.columns if c not in ("doc_id", "text")))).alias("row")
+    once = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("doc_id", "row.*").select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
