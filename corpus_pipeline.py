@@ -29,7 +29,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document."""
-    return merge_dropout.encode_texts(docs, pieces.default_model(), keep=("doc_id", "lang", "source"))
+    return merge_dropout.encode_texts(docs, pieces.default_model(), keep=("doc_id", "lang", "source"), copy="copy")
 
 
 STAGES = [("quality_rules", quality_rules), ("near_dedup", near_dedup), ("mix_sources", mix), ("encode_tokens", encode)]

@@ -123,6 +123,17 @@ def test_tokens_decode_and_match_the_libraries():
         assert count(text) == (len(unigram.encode(pieces.SPACE + text.replace(" ", pieces.SPACE)).ids) if text else 0)
 
 
+def test_each_occurrence_of_a_word_is_segmented_on_its_own(spark):
+    vocabulary = pieces.load(pieces.default_model())
+    encoder, word = merge_dropout.TextEncoder(vocabulary, 0.3), "international"
+    alone = [tuple(encoder.encode([word], [key])[0]) for key in range(400)]
+    assert len(set(alone)) > 20
+    assert alone == [tuple(x) for x in merge_dropout.TextEncoder(vocabulary, 0.3).encode([word] * 400, range(400))]
+    docs = spark.createDataFrame([(1, " ".join([word] * 20), n) for n in (0, 1)], "doc_id bigint, text string, copy int")
+    first, second = (r["ids"] for r in merge_dropout.encode_texts(docs, pieces.default_model(), copy="copy").collect())
+    assert first != second
+
+
 def test_basic_quality_counts():
     text = "a b c d a b c\nx\nx\n \n#1"
     words = quality.ngrams.split(text)

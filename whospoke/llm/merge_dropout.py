@@ -1,10 +1,10 @@
 """SentencePiece BPE encoding with seeded merge-dropout, and decoding.
 
-An agenda holds the candidate merges of a word, best score first.  A keyed hash
-of the merge, its place in the word and the key decides whether a candidate is
-skipped when its turn comes.  Each word of a document draws one of a few keys,
-so a word is segmented in varied ways, while reruns and retried tasks give the
-same ids.  Without dropout the ids are those of the SentencePiece library.
+An agenda holds the candidate merges of a word, best score first.  A hash of the
+word's key and the number of turns before decides whether a candidate is skipped
+when its turn comes.  Document, copy and the word's position make up the key, so
+each occurrence of a word is segmented on its own, while reruns and retried
+tasks give the same ids.  Without dropout the ids are those of the SentencePiece library.
 
 Characters outside the vocabulary are written as byte pieces, as is a literal
 U+2581, which would else decode to a space.  So every text decodes to itself.
@@ -13,6 +13,7 @@ U+2581, which would else decode to a space.  So every text decodes to itself.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,20 @@ from pyspark.sql import types as T
 from whospoke.llm import pieces, text
 
 DROPOUT = 0.1
-VARIANTS = 4       # keys that the words of a document draw from
 _ROWS = 2000       # rows encoded at once
 _NEVER = 1 << 40
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _mix(x: np.ndarray) -> np.ndarray:
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+def _skips(keys: np.ndarray, turn: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether words with these keys skip the merge whose turn it is."""
+    return _mix(keys + (turn + np.uint64(1)) * _STEP) >> np.uint64(48) < round(dropout * 65536)
 
 
 class Merges:
@@ -56,14 +68,13 @@ def encode_words(words: Sequence[str], keys: np.ndarray, vocabulary: pieces.Voca
     places of one merge: each is merged, or skipped and taken off until a
     neighbour changes.
     """
-    threshold, out = round(dropout * 65536), [b""] * len(words)
+    out, turns = [b""] * len(words), np.zeros(len(words), np.int64)
     chars = [merges.single.get(c, -2 - ord(c)) for w in words for c in (w if w == pieces.SPACE else w.replace(" ", pieces.SPACE))]
     literal = np.fromiter((w == pieces.SPACE for w in words), bool, len(words))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     word = np.repeat(np.arange(len(words)), lengths)
     symbol = np.array(chars, np.int64)
     symbol[literal[word]] = -2 - ord(pieces.SPACE)
-    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
     def candidates(at: np.ndarray) -> np.ndarray:
         after = np.minimum(at + 1, len(word) - 1)
@@ -78,14 +89,18 @@ def encode_words(words: Sequence[str], keys: np.ndarray, vocabulary: pieces.Voca
         ended = np.repeat(best == _NEVER, sizes)
         if ended.any():
             _write(out, word[ended], symbol[ended], vocabulary)
-            word, symbol, place, merge, rank = (x[~ended] for x in (word, symbol, place, merge, rank))
+            word, symbol, merge, rank = (x[~ended] for x in (word, symbol, merge, rank))
             best, sizes = best[best != _NEVER], sizes[best != _NEVER]
             if not len(word):
                 break
         at = np.flatnonzero(rank == np.repeat(best, sizes))
-        if threshold:
-            drawn = (merge[at].astype(np.uint64) * np.uint64(2654435761) + place[at].astype(np.uint64) * np.uint64(40503) + keys[word[at]]) * np.uint64(0x9E3779B97F4A7C15)
-            skipped = (drawn >> np.uint64(48)) < threshold
+        if dropout:
+            asking = word[at]
+            first = np.flatnonzero(np.r_[True, asking[1:] != asking[:-1]])
+            taken = np.diff(np.r_[first, len(at)])
+            turn = turns[asking] + np.arange(len(at)) - np.repeat(first, taken)
+            turns[asking[first]] += taken
+            skipped = _skips(keys[asking], turn.astype(np.uint64), dropout)
             merge[at[skipped]] = -1
             at = at[~skipped]
         # of candidates that overlap, as in "aaaa", every other one from the left
@@ -95,7 +110,7 @@ def encode_words(words: Sequence[str], keys: np.ndarray, vocabulary: pieces.Voca
         stays = np.ones(len(word), bool)
         stays[at + 1] = False
         at = at - np.arange(len(at))  # one symbol has gone for each merge before
-        word, symbol, place, merge = (x[stays] for x in (word, symbol, place, merge))
+        word, symbol, merge = (x[stays] for x in (word, symbol, merge))
         near = np.r_[at, at[at > 0] - 1]
         merge[near] = candidates(near)
     return out
@@ -113,33 +128,51 @@ def _write(out: list[bytes], word: np.ndarray, symbol: np.ndarray, vocabulary: p
 
 
 class TextEncoder:
-    """Encodes texts; remembers the words it has met under each key."""
+    """Encodes texts; remembers words by the merges that they skip."""
 
-    def __init__(self, vocabulary: pieces.Vocabulary, dropout: float = DROPOUT, seed: int = 0, variants: int = VARIANTS):
+    def __init__(self, vocabulary: pieces.Vocabulary, dropout: float = DROPOUT, seed: int = 0):
         self.vocabulary, self.merges, self.dropout = vocabulary, Merges(vocabulary), dropout
-        self.keys = np.random.default_rng(seed).integers(1 << 62, size=variants if dropout else 1, dtype=np.uint64)
-        self.seen: list[dict[str, bytes]] = [{} for _ in self.keys]
+        self.seed = np.random.default_rng(seed).integers(1 << 62, dtype=np.uint64)
+        self.seen: dict[tuple[str, int], bytes] = {}
 
-    def encode(self, texts: Sequence[str | None], starts: Sequence[int]) -> list[np.ndarray]:
-        """Ids of each text; its words draw keys in turn, beginning at its start.
+    def encode(self, texts: Sequence[str | None], keys: Sequence[int]) -> list[np.ndarray]:
+        """Ids of each text; each of its words draws by the text's key and its own position.
 
         A null or empty text has no ids.
         """
-        n = len(self.keys)
-        if sum(map(len, self.seen)) >= pieces.REMEMBERED:
-            self.seen = [{} for _ in self.keys]
+        if len(self.seen) >= pieces.REMEMBERED:
+            self.seen = {}
         units = [pieces.UNITS(" " + x) if x else [] for x in texts]
-        for k, seen in enumerate(self.seen):
-            met = set().union(*(u[(k - start) % n::n] for u, start in zip(units, starts, strict=True)))
-            if new := [w for w in met if w not in seen]:
-                keys = np.full(len(new), self.keys[k])
-                seen.update(zip(new, encode_words(new, keys, self.vocabulary, self.merges, self.dropout), strict=True))
-        out = []
-        for u, start in zip(units, starts, strict=True):
-            parts = [b""] * len(u)
-            for k, seen in enumerate(self.seen):
-                parts[(k - start) % n::n] = map(seen.__getitem__, u[(k - start) % n::n])
-            out.append(np.frombuffer(b"".join(parts), np.int32))
+        words, sizes = list(chain.from_iterable(units)), np.fromiter(map(len, units), np.int64, len(units))
+        ends = np.cumsum(sizes)
+        position = (np.arange(len(words)) - np.repeat(ends - sizes, sizes)).astype(np.uint64)
+        own = _mix(np.repeat(_mix(np.array(keys, np.int64).view(np.uint64) ^ self.seed), sizes) + position * _STEP)
+        asked = list(zip(words, self._skipped(words, own).tolist(), strict=True))
+        new = {x: at for at, x in enumerate(asked) if x not in self.seen}
+        at = np.fromiter(new.values(), np.int64, len(new))
+        self.seen.update(zip(new, encode_words([w for w, _ in new], own[at], self.vocabulary, self.merges, self.dropout), strict=True))
+        found = list(map(self.seen.__getitem__, asked))
+        return [np.frombuffer(b"".join(found[end - n:end]), np.int32) for end, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
+
+    def _skipped(self, words: list[str], own: np.ndarray) -> np.ndarray:
+        """A number for each word; equal words with equal numbers skip the same merges.
+
+        It has a bit for each turn that the word can have.  Each merge brings up
+        two new candidates at most, so that a word of n characters has no more
+        than 3 (n - 1) turns.  Words with more than 64 turns have their own key.
+        """
+        out = np.zeros(len(words), np.uint64)
+        if not round(self.dropout * 65536):
+            return out
+        turns = 3 * (np.fromiter(map(len, words), np.int64, len(words)) - 1)
+        long = turns > 64
+        out[long] = own[long]
+        left = np.flatnonzero(~long)
+        for turn in range(64):
+            left = left[turns[left] > turn]
+            if not len(left):
+                break
+            out[left] |= _skips(own[left], np.array([turn], np.uint64), self.dropout).astype(np.uint64) << np.uint64(turn)
         return out
 
 
@@ -149,18 +182,19 @@ def decode(ids: np.ndarray, surface: list[bytes]) -> str:
 
 
 def encode_texts(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ("doc_id",), dropout: float = DROPOUT,
-                 seed: int = 0, variants: int = VARIANTS) -> DataFrame:
+                 seed: int = 0, copy: str | None = None) -> DataFrame:
     """The ``keep`` columns with ``ids`` and ``lossless``: whether the ids decode to the text.
 
-    Reads text, and doc_id to vary the keys between documents.  A null or empty
-    text has no ids.  Rows with equal doc_id and text get equal ids.
+    Reads text, and doc_id and the column ``copy``, if named, to vary the ids
+    between documents and between copies of one.  A null or empty text has no
+    ids.  Rows with equal doc_id, copy and text get equal ids.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(pieces.load(model_file)))
     schema = T.StructType([*docs.select(*keep).schema, T.StructField("ids", T.ArrayType(T.IntegerType(), False)), T.StructField("lossless", T.BooleanType())])
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pieces.Vocabulary(*vocabulary.value)
-        encoder, surface = TextEncoder(known, dropout, seed, variants), known.surface
+        encoder, surface = TextEncoder(known, dropout, seed), known.surface
         for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
             texts = batch["_text"].to_pylist()
             ids = encoder.encode(texts, batch["_key"].to_pylist())
@@ -169,7 +203,7 @@ def encode_texts(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ("doc
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([*(batch[i] for i in range(len(keep))), lists, pa.array(lossless)], names=schema.names)
 
-    key = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    key = F.xxhash64("doc_id", *([copy] if copy else []))
     return docs.select(*keep, F.col("text").alias("_text"), key.alias("_key")).mapInArrow(encode_batches, schema)
 
 

@@ -110,7 +110,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
-def repeat_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with its own columns."""
+def repeat_documents(docs: DataFrame, number: str = "copy", **options) -> DataFrame:
+    """The mix itself: each document as often as it is taken, with its own columns and the copy's number."""
     mixed = mix_sources(docs, keep=docs.columns, **options)
-    return mixed.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    return mixed.select("row", F.posexplode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias(number, "one")).select("row.*", number)
