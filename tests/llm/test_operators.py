@@ -134,6 +134,51 @@ def test_each_occurrence_of_a_word_is_segmented_on_its_own(spark):
     assert first != second
 
 
+def plain_agenda(word, key, vocabulary, merges, dropout):
+    """Ids of one word, merging one place at a time; all places of the best merge draw first, from the left."""
+    symbols = [vocabulary.ids[c] for c in word.replace(" ", pieces.SPACE)]
+    names, skipped, turn = {i: p for p, i in vocabulary.ids.items()}, set(), 0
+    while True:
+        pairs = {at: vocabulary.ids.get(names[a] + names[b]) for at, (a, b) in enumerate(zip(symbols, symbols[1:]))}
+        open_ = {at: merges.rank[i] for at, i in pairs.items() if i is not None and at not in skipped}
+        if not open_:
+            return symbols
+        merging = []
+        for at in [at for at, rank in open_.items() if rank == min(open_.values())]:
+            if merge_dropout._skips(np.array([key], np.uint64), np.array([turn], np.uint64), dropout)[0]:
+                skipped.add(at)
+            else:
+                merging.append(at)
+            turn += 1
+        gone = []
+        for at in merging:
+            if not gone or gone[-1] != at:
+                gone.append(at + 1)
+        for second in reversed(gone):
+            symbols[second - 1:second + 1] = [pairs[second - 1]]
+            skipped = {at - (at >= second) for at in skipped if at not in (second - 2, second - 1, second)}
+
+
+def test_words_merge_like_a_plain_agenda():
+    vocabulary, pick = pieces.load(pieces.default_model()), random.Random(6)
+    merges = merge_dropout.Merges(vocabulary)
+    words = ["international", " the", "aaaaaaa", " bananas", "a", "misrepresentation"] * 30
+    words += ["".join(pick.choices("aetn", k=9)) for _ in range(200)]
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(7919)
+    for dropout in (0.0, 0.1, 0.5):
+        ids, _ = merge_dropout.encode_words(words, keys, vocabulary, merges, dropout)
+        assert [np.frombuffer(x, np.int32).tolist() for x in ids] == [plain_agenda(w, k, vocabulary, merges, dropout) for w, k in zip(words, keys)]
+
+
+def test_remembered_words_do_not_change_the_ids():
+    vocabulary = pieces.load(pieces.default_model())
+    text = " ".join(["international bananas misrepresentation aaaa"] * 50)
+    encoder = merge_dropout.TextEncoder(vocabulary, 0.2)
+    first = encoder.encode([text], [5])[0].tolist()
+    assert first == encoder.encode(["bananas", text], [9, 5])[1].tolist()
+    assert len(encoder.seen) == 4
+
+
 def test_basic_quality_counts():
     text = "a b c d a b c\nx\nx\n \n#1"
     words = quality.ngrams.split(text)

@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from whospoke.llm import pieces, text
 
 DROPOUT = 0.1
-_ROWS = 2000       # rows encoded at once
+_CHARS = 1 << 20   # characters encoded at once, or one longer text
 _NEVER = 1 << 40
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,7 +52,12 @@ class Merges:
         order = np.argsort([-vocabulary.scores[p] for p in ids], kind="stable")
         self.rank = np.full(len(vocabulary.surface) + 1, _NEVER, np.int64)
         self.rank[np.fromiter(ids.values(), np.int64)[order]] = np.arange(len(ids))
-        self.single = {p: i for p, i in ids.items() if len(p) == 1}
+        # the symbol of each character: its piece, or a number below -1 that names it
+        self.single = -2 - np.arange(0x110000)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.single[ord(piece)] = i
+        self.single[ord(" ")] = self.single[ord(pieces.SPACE)]
 
     def of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """What the pieces merge into; -1, with rank _NEVER, for nothing."""
@@ -60,8 +66,8 @@ class Merges:
         return np.where((left >= 0) & (right >= 0) & (self.pairs[at] == pair), self.merged[at], -1)
 
 
-def encode_words(words: Sequence[str], keys: np.ndarray, vocabulary: pieces.Vocabulary, merges: Merges, dropout: float) -> list[bytes]:
-    """Ids of each word, as bytes of 32-bit numbers; many words take their next merge at once.
+def encode_words(words: Sequence[str], keys: np.ndarray, vocabulary: pieces.Vocabulary, merges: Merges, dropout: float) -> tuple[list[bytes], np.ndarray]:
+    """Ids of each word, as bytes of 32-bit numbers, and how many turns it had; many words take their next merge at once.
 
     The agenda is an array with the candidate merge of each symbol and the one
     behind it.  In every round each word takes its best candidates, which are all
@@ -69,11 +75,11 @@ def encode_words(words: Sequence[str], keys: np.ndarray, vocabulary: pieces.Voca
     neighbour changes.
     """
     out, turns = [b""] * len(words), np.zeros(len(words), np.int64)
-    chars = [merges.single.get(c, -2 - ord(c)) for w in words for c in (w if w == pieces.SPACE else w.replace(" ", pieces.SPACE))]
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     literal = np.fromiter((w == pieces.SPACE for w in words), bool, len(words))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     word = np.repeat(np.arange(len(words)), lengths)
-    symbol = np.array(chars, np.int64)
+    symbol = merges.single[chars]
     symbol[literal[word]] = -2 - ord(pieces.SPACE)
 
     def candidates(at: np.ndarray) -> np.ndarray:
@@ -94,12 +100,13 @@ def encode_words(words: Sequence[str], keys: np.ndarray, vocabulary: pieces.Voca
             if not len(word):
                 break
         at = np.flatnonzero(rank == np.repeat(best, sizes))
+        asking = word[at]
+        first = np.flatnonzero(np.r_[True, asking[1:] != asking[:-1]])
+        taken = np.diff(np.r_[first, len(at)])
+        before = turns[asking[first]]
+        turns[asking[first]] += taken
         if dropout:
-            asking = word[at]
-            first = np.flatnonzero(np.r_[True, asking[1:] != asking[:-1]])
-            taken = np.diff(np.r_[first, len(at)])
-            turn = turns[asking] + np.arange(len(at)) - np.repeat(first, taken)
-            turns[asking[first]] += taken
+            turn = np.repeat(before - first, taken) + np.arange(len(at))
             skipped = _skips(keys[asking], turn.astype(np.uint64), dropout)
             merge[at[skipped]] = -1
             at = at[~skipped]
@@ -113,7 +120,7 @@ def encode_words(words: Sequence[str], keys: np.ndarray, vocabulary: pieces.Voca
         word, symbol, merge = (x[stays] for x in (word, symbol, merge))
         near = np.r_[at, at[at > 0] - 1]
         merge[near] = candidates(near)
-    return out
+    return out, turns
 
 
 def _write(out: list[bytes], word: np.ndarray, symbol: np.ndarray, vocabulary: pieces.Vocabulary) -> None:
@@ -128,12 +135,16 @@ def _write(out: list[bytes], word: np.ndarray, symbol: np.ndarray, vocabulary: p
 
 
 class TextEncoder:
-    """Encodes texts; remembers words by the merges that they skip."""
+    """Encodes texts; remembers each word's ids without dropout, and its number of turns.
+
+    An occurrence that skips none of those turns has these ids.  The others are
+    encoded anew each time, so that memory grows with the different words only.
+    """
 
     def __init__(self, vocabulary: pieces.Vocabulary, dropout: float = DROPOUT, seed: int = 0):
         self.vocabulary, self.merges, self.dropout = vocabulary, Merges(vocabulary), dropout
         self.seed = np.random.default_rng(seed).integers(1 << 62, dtype=np.uint64)
-        self.seen: dict[tuple[str, int], bytes] = {}
+        self.seen: dict[str, tuple[bytes, int]] = {}
 
     def encode(self, texts: Sequence[str | None], keys: Sequence[int]) -> list[np.ndarray]:
         """Ids of each text; each of its words draws by the text's key and its own position.
@@ -145,35 +156,31 @@ class TextEncoder:
         units = [pieces.UNITS(" " + x) if x else [] for x in texts]
         words, sizes = list(chain.from_iterable(units)), np.fromiter(map(len, units), np.int64, len(units))
         ends = np.cumsum(sizes)
-        position = (np.arange(len(words)) - np.repeat(ends - sizes, sizes)).astype(np.uint64)
-        own = _mix(np.repeat(_mix(np.array(keys, np.int64).view(np.uint64) ^ self.seed), sizes) + position * _STEP)
-        asked = list(zip(words, self._skipped(words, own).tolist(), strict=True))
-        new = {x: at for at, x in enumerate(asked) if x not in self.seen}
-        at = np.fromiter(new.values(), np.int64, len(new))
-        self.seen.update(zip(new, encode_words([w for w, _ in new], own[at], self.vocabulary, self.merges, self.dropout), strict=True))
-        found = list(map(self.seen.__getitem__, asked))
+        if new := [w for w in set(words) if w not in self.seen]:
+            ids, turns = encode_words(new, np.zeros(len(new), np.uint64), self.vocabulary, self.merges, 0.0)
+            self.seen.update(zip(new, zip(ids, turns.tolist(), strict=True), strict=True))
+        plain = list(map(self.seen.__getitem__, words))
+        found = [ids for ids, _ in plain]
+        if round(self.dropout * 65536):
+            position = (np.arange(len(words)) - np.repeat(ends - sizes, sizes)).astype(np.uint64)
+            own = _mix(np.repeat(_mix(np.array(keys, np.int64).view(np.uint64) ^ self.seed), sizes) + position * _STEP)
+            varied = self._skipping(own, np.fromiter((n for _, n in plain), np.int64, len(plain)))
+            ids, _ = encode_words([words[i] for i in varied.tolist()], own[varied], self.vocabulary, self.merges, self.dropout)
+            for i, x in zip(varied.tolist(), ids, strict=True):
+                found[i] = x
         return [np.frombuffer(b"".join(found[end - n:end]), np.int32) for end, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
 
-    def _skipped(self, words: list[str], own: np.ndarray) -> np.ndarray:
-        """A number for each word; equal words with equal numbers skip the same merges.
-
-        It has a bit for each turn that the word can have.  Each merge brings up
-        two new candidates at most, so that a word of n characters has no more
-        than 3 (n - 1) turns.  Words with more than 64 turns have their own key.
-        """
-        out = np.zeros(len(words), np.uint64)
-        if not round(self.dropout * 65536):
-            return out
-        turns = 3 * (np.fromiter(map(len, words), np.int64, len(words)) - 1)
-        long = turns > 64
-        out[long] = own[long]
-        left = np.flatnonzero(~long)
-        for turn in range(64):
+    def _skipping(self, own: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """Places of the words that skip at least one of so many turns."""
+        left, out = np.flatnonzero(turns), []
+        turn = 0
+        while len(left):
+            skips = _skips(own[left], np.array([turn], np.uint64), self.dropout)
+            out.append(left[skips])
+            turn += 1
+            left = left[~skips]
             left = left[turns[left] > turn]
-            if not len(left):
-                break
-            out[left] |= _skips(own[left], np.array([turn], np.uint64), self.dropout).astype(np.uint64) << np.uint64(turn)
-        return out
+        return np.sort(np.concatenate(out)) if out else left
 
 
 def decode(ids: np.ndarray, surface: list[bytes]) -> str:
@@ -181,6 +188,16 @@ def decode(ids: np.ndarray, surface: list[bytes]) -> str:
     return b"".join([surface[i] for i in ids.tolist()]).decode()[1:]
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of at most _CHARS characters of ``_text``, or of one longer text."""
+    ends = np.cumsum(pc.fill_null(pc.utf8_length(batch["_text"]), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _CHARS, "right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def encode_texts(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ("doc_id",), dropout: float = DROPOUT,
                  seed: int = 0, copy: str | None = None) -> DataFrame:
     """The ``keep`` columns with ``ids`` and ``lossless``: whether the ids decode to the text.
@@ -195,7 +212,7 @@ def encode_texts(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ("doc
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pieces.Vocabulary(*vocabulary.value)
         encoder, surface = TextEncoder(known, dropout, seed), known.surface
-        for batch in (b.slice(at, _ROWS) for b in batches for at in range(0, b.num_rows, _ROWS)):
+        for batch in (part for b in batches for part in _parts(b)):
             texts = batch["_text"].to_pylist()
             ids = encoder.encode(texts, batch["_key"].to_pylist())
             lossless = [decode(i, surface) == (x or "") for i, x in zip(ids, texts, strict=True)]
