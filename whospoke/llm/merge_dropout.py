@@ -17,7 +17,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,6 @@ from pyspark.sql import types as T
 from whospoke.llm import pieces, text
 
 DROPOUT = 0.1
-_CHARS = 1 << 20   # characters encoded at once, or one longer text
 _NEVER = 1 << 40
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -188,16 +186,6 @@ def decode(ids: np.ndarray, surface: list[bytes]) -> str:
     return b"".join([surface[i] for i in ids.tolist()]).decode()[1:]
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of at most _CHARS characters of ``_text``, or of one longer text."""
-    ends = np.cumsum(pc.fill_null(pc.utf8_length(batch["_text"]), 0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < batch.num_rows:
-        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _CHARS, "right")))
-        yield batch.slice(at, end - at)
-        at = end
-
-
 def encode_texts(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ("doc_id",), dropout: float = DROPOUT,
                  seed: int = 0, copy: str | None = None) -> DataFrame:
     """The ``keep`` columns with ``ids`` and ``lossless``: whether the ids decode to the text.
@@ -212,7 +200,7 @@ def encode_texts(docs: DataFrame, model_file: str, keep: tuple[str, ...] = ("doc
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pieces.Vocabulary(*vocabulary.value)
         encoder, surface = TextEncoder(known, dropout, seed), known.surface
-        for batch in (part for b in batches for part in _parts(b)):
+        for batch in text.slices(batches, "_text"):
             texts = batch["_text"].to_pylist()
             ids = encoder.encode(texts, batch["_key"].to_pylist())
             lossless = [decode(i, surface) == (x or "") for i, x in zip(ids, texts, strict=True)]
