@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import re
 import urllib.parse
 import zlib
@@ -59,3 +60,14 @@ def test_rows_of_all_sorts(spark):
     spans = {(r["doc_id"], tuple((s["kind"], s["start"], s["end"], s["depth"]) for s in r["secrets"])) for r in secrets.scan_secrets(docs).collect()}
     assert spans == {(1, (("access", 0, 20, 0),)), (2, ()), (3, ()), (None, (("access", 200_000, 200_020, 0),))}
     assert secrets.scan_secrets(docs.where("false")).count() == 0
+
+
+def test_spans_are_counted_and_listed(spark, tmp_path):
+    wrapped = "".join(f"%{b:02X}" for b in KEY.encode())
+    text = f"{WORD} {wrapped} {KEY} {'a1' * 12}"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r["doc_id"]: r for r in secrets.scan_documents(spark, str(tmp_path)).collect()}
+    opened = ["assign:0:27", "access:90:110", "hex:111:135"]
+    assert rows[1]["spans"] == ",".join([opened[0], "access:29:89", *opened[1:]])
+    assert rows[1]["base_sha256"] == hashlib.sha256(",".join(opened).encode()).hexdigest()
+    assert [tuple(rows[i])[1:4] for i in (1, 2)] == [(1, 1, 1), (0, 0, 0)] and rows[2]["spans"] == ""

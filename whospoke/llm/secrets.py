@@ -218,5 +218,6 @@ def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of open secrets of each kind, a digest of their spans, and all spans."""
     found = scan_secrets(text.read(spark, data_dir, "documents"))
     opened = F.filter("secrets", lambda s: s["depth"] == 0)
-    counts = [F.size(F.filter(opened, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform(opened, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(opened), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
