@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from whospoke.llm import filters, phrases
 
 
@@ -59,5 +61,4 @@ def test_filters_let_all_partners_pass(spark):
     rows = spark.range(-500, 500, 1)
     built = filters.build(rows.where("id % 5 = 0"))
     assert {r["id"] for r in filters.may_match(rows, rows["id"], built).collect()} == set(range(-500, 500, 5))
-    array = filters.to_array(built)
-    assert [i for i in range(500) if filters.has(array, i)] == list(range(0, 500, 5))
+    assert np.flatnonzero(filters.has(filters.to_array(built).tobytes(), np.arange(500))).tolist() == list(range(0, 500, 5))

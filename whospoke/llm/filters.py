@@ -6,6 +6,9 @@ has no partner for sure; the others are sorted out by an exact join or count beh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +31,17 @@ def build(hashes: DataFrame) -> DataFrame:
 
 def may_match(rows: DataFrame, value: Column, built: DataFrame) -> DataFrame:
     """The rows whose hash value has its bit set."""
-    bit = _place(value)
-    held = rows.withColumn("_bit", bit)
+    held = rows.withColumn("_bit", _place(value))
     hit = (F.floor(F.col("_bit") / 64).cast("int") == F.col("at")) & (F.call_function("getbit", F.col("bits"), (F.col("_bit") % 64).cast("int")) == 1)
     return held.join(F.broadcast(built), hit, "left_semi").drop("_bit")
 
 
+def semi_join(rows: DataFrame, keys: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows with a partner in a table of keys; only those that may have one are shuffled."""
+    built = build(keys.select(F.xxhash64(*by)))
+    return may_match(rows, F.xxhash64(*by), built).join(keys, list(by), "left_semi")
+
+
 def to_array(built: DataFrame) -> np.ndarray:
     """The filter as bytes, for :func:`has`."""
     rows = built.toArrow()
@@ -42,7 +50,12 @@ def to_array(built: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def has(array: bytes | np.ndarray, value: int) -> int:
-    """Whether one hash value, not below zero, has its bit set."""
-    value &= (1 << BITS) - 1
-    return array[value >> 3] >> (value & 7) & 1
+def has(array: bytes, values: np.ndarray) -> np.ndarray:
+    """Which hash values, none below zero, have their bits set."""
+    place = values & (1 << BITS) - 1
+    return np.frombuffer(array, np.uint8)[place >> 3] >> (place & 7) & 1 == 1
+
+
+def chained(value: Any, following: Any) -> Any:
+    """One hash value for two in this order; takes columns as well as arrays."""
+    return (value * 31 + following) % (1 << BITS)

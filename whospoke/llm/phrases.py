@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +33,7 @@ COVERED = 50         # percent of a phrase's occurrences within one longer phras
 TOP = 2000           # phrases listed for each language
 UNKNOWN = "und"      # the language of texts that name none
 _EVERY = 16          # one word in so many begins a chunk
-_HELD = 400_000      # entries that a task sums up before it passes them on
+_HELD = 250_000      # entries that a task sums up before it passes them on
 _BREAKS = bytes.maketrans(b".,;:!?\v\f\r", b"\n" * 9)
 _SCALE = 1_000_000
 
@@ -48,81 +51,82 @@ def parse(value: bytes) -> Iterator[tuple[bytes, int]]:
             yield b" ".join(words[start:]), 0
 
 
-def _summed(entries: Iterator[tuple[str, Iterable[tuple[tuple[bytes, int], int]]]], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Rows (lang, bytes, number, n) with entries summed up within bounded memory."""
-    held: dict[str, Counter] = defaultdict(Counter)
-
-    def rows() -> Iterator[pa.RecordBatch]:
-        for lang, counts in ((x, y) for x, y in held.items() if y):
-            keys, numbers = zip(*counts, strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys)), pa.array(keys, pa.binary()), pa.array(numbers, pa.int32()), pa.array(counts.values(), pa.int64())], names=names)
-        held.clear()
-
-    for lang, found in entries:
-        counts = held[lang]
-        for key, n in found:
-            counts[key] += n
-        if sum(map(len, held.values())) >= _HELD:
-            yield from rows()
-    yield from rows()
-
-
 def chunk_dictionary(docs: DataFrame) -> DataFrame:
     """(lang, chunk, shared, n) of all texts: how often each different chunk occurs."""
-    names = ["lang", "chunk", "shared", "n"]
+    def rows(held: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, counts in held.items():
+            if counts:
+                chunks, shared = zip(*counts, strict=True)
+                columns = [pa.array([lang] * len(chunks)), pa.array(chunks, pa.binary()).cast(pa.string()), pa.array(shared, pa.int32()), pa.array(counts.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "chunk", "shared", "n"])
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summed(((lang, ((x, 1) for x in parse(value))) for part in text.slices(batches, "text")
-                        for lang, value in zip(part["lang"].to_pylist(), part["text"].to_pylist(), strict=True)), names)
+        held: dict[str, Counter] = defaultdict(Counter)
+        for part in text.slices(batches, "text"):
+            for lang, value in zip(part["lang"].to_pylist(), part["text"].to_pylist(), strict=True):
+                held[lang].update(parse(value))
+            if sum(map(len, held.values())) >= _HELD:
+                yield from rows(held)
+                held.clear()
+        yield from rows(held)
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(parsed, "lang string, chunk binary, shared int, n bigint").groupBy("lang", "chunk", "shared").agg(F.sum("n").alias("n"))
-
+    return texts.mapInArrow(parsed, "lang string, chunk string, shared int, n bigint").groupBy("lang", "chunk", "shared").agg(F.sum("n").alias("n"))
 
-def _counted(dictionary: DataFrame, phrases: Callable[[str, list[bytes], int], Iterator[tuple[bytes, int]]]) -> DataFrame:
-    """(lang, phrase, size, n) of the phrases that a function finds in (language, words, first words of the next chunk)."""
-    names = ["lang", "phrase", "size", "n"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _summed(((lang, ((x, n) for x in phrases(lang, chunk.split(b" "), shared))) for part in batches
-                        for lang, chunk, shared, n in zip(*(part[x].to_pylist() for x in ("lang", "chunk", "shared", "n")), strict=True)), names)
+def _count(chunks: pa.RecordBatch, sizes: Sequence[int], known: bytes | None) -> Iterator[pa.RecordBatch]:
+    """(lang, phrase, size, n) of the phrases that begin in some chunks.
 
-    return dictionary.mapInArrow(count, "lang string, phrase binary, size int, n bigint").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-
-
-def _short(lang: str, words: list[bytes], shared: int) -> Iterator[tuple[bytes, int]]:
-    own = len(words) - shared
-    for word in words[:own]:
-        yield word, 1
-    for a, b in zip(words[:own], words[1:own + 1]):
-        yield a + b" " + b, 2
+    With a filter, only those whose phrases of one word less pass it.
+    """
+    split = pc.split_pattern(chunks["chunk"], " ")
+    lengths = pc.list_value_length(split).to_numpy()
+    row = np.repeat(np.arange(len(lengths)), lengths)
+    left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(row))  # words from each one to the end of its chunk
+    words, langs = pc.list_flatten(split).dictionary_encode(), chunks["lang"].dictionary_encode()
+    word, lang = words.indices.to_numpy().astype(np.int64), langs.indices.to_numpy().astype(np.int64)[row]
+    begins, n = left > chunks["shared"].to_numpy()[row], chunks["n"].to_numpy()[row]
+    for size in sizes:
+        at = np.flatnonzero(begins & (left >= size))
+        if known is not None:
+            crc = [np.array([zlib.crc32(x.encode()) for x in d.dictionary.to_pylist()], np.int64) for d in (langs, words)]
+            inner = np.flatnonzero(left >= size - 1)
+            value = crc[0][lang[inner]]
+            for k in range(size - 1):
+                value = filters.chained(value, crc[1][word[inner + k]])
+            passed = np.zeros(len(word) + 1, bool)
+            passed[inner] = filters.has(known, value)
+            at = at[passed[at] & passed[at + 1]]
+        if not len(at):
+            continue
+        key = lang[at]
+        for k in range(size):
+            _, first, key = np.unique(key * len(words.dictionary) + word[at + k], return_index=True, return_inverse=True)
+        found = at[first]
+        phrase = pc.binary_join_element_wise(*(words.dictionary.take(pa.array(word[found + k])) for k in range(size)), " ")
+        total = np.bincount(key, n[at]).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(lang[found])), phrase, pa.array(np.full(len(found), size, np.int32)), pa.array(total)],
+                                         names=["lang", "phrase", "size", "n"])
 
 
 def frequent_phrases(dictionary: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """(lang, phrase, size, n) of all phrases of up to LONGEST words with ``min_count`` occurrences."""
-    spark, enough, written = dictionary.sparkSession, F.col("n") >= min_count, []
+    spark, written = dictionary.sparkSession, []
+
+    def write(sizes: Sequence[int], known: Broadcast | None = None) -> None:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunks in text.gathered(batches, "chunk"):
+                yield from _count(chunks, sizes, known and known.value)
 
-    def write(found: DataFrame) -> None:
+        counts = dictionary.mapInArrow(count, "lang string, phrase string, size int, n bigint").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
         written.append(fresh_dir(spark, "phrases", "frequent"))
-        found.where(enough).write.parquet(written[-1])
+        counts.where(F.col("n") >= min_count).write.parquet(written[-1])
 
-    write(_counted(dictionary, _short))
+    write((1, 2))
     for size in range(3, LONGEST + 1):
         inner = spark.read.parquet(written[-1]).where(F.col("size") == size - 1)
-        hashes = inner.select(F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(b" "), "phrase")).alias("h"))
-        known = spark.sparkContext.broadcast(filters.to_array(filters.build(hashes)).tobytes())
-
-        def longer(lang: str, words: list[bytes], shared: int, size: int = size) -> Iterator[tuple[bytes, int]]:
-            if len(words) < size:
-                return
-            bits, seed, own = known.value, zlib.crc32(lang.encode() + b" "), len(words) - shared
-            inner = [b" ".join(words[at:at + size - 1]) for at in range(len(words) - size + 2)]
-            passed = [filters.has(bits, zlib.crc32(x, seed)) for x in inner]
-            for at in range(min(own, len(inner) - 1)):
-                if passed[at] and passed[at + 1]:
-                    yield inner[at] + b" " + words[at + size - 1], size
-
-        write(_counted(dictionary, longer))
+        value = F.aggregate(F.split("phrase", " "), F.crc32("lang"), lambda h, word: filters.chained(h, F.crc32(word)))
+        write((size,), spark.sparkContext.broadcast(filters.to_array(filters.build(inner.select(value.alias("h")))).tobytes()))
     return spark.read.parquet(*written)
 
 
@@ -160,9 +164,9 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, covered: int = COV
     spark, path = docs.sparkSession, fresh_dir(docs.sparkSession, "phrases", "chunks")
     chunk_dictionary(docs).write.option("compression", "zstd").parquet(path)
     dictionary = spark.read.parquet(path)
-    own_words = F.size(F.split(F.col("chunk").cast("string"), " ")) - F.col("shared")
+    own_words = F.size(F.split("chunk", " ")) - F.col("shared")
     totals = dictionary.groupBy("lang").agg(F.sum(own_words * F.col("n")).alias("total"))
-    counts = frequent_phrases(dictionary, min_count).select("lang", F.col("phrase").cast("string").alias("phrase"), "size", F.col("n").alias("a"))
+    counts = frequent_phrases(dictionary, min_count).select("lang", "phrase", "size", F.col("n").alias("a"))
 
     scored, found = scored_phrases(counts), counts.where("size > 2")
     inside = F.explode(F.flatten(F.transform(F.sequence(F.lit(2), F.col("size") - 1), lambda n: F.transform(

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+GATHERED = 3 << 20  # bytes of short values that a Python worker takes on at once
 SLICE = 1 << 20  # bytes of text that a Python worker takes on at once, or one longer text
 
 # A word is a run of characters other than the space and the ASCII controls tab to return.
@@ -35,3 +36,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE, "right")))
             yield batch.slice(at, end - at)
             at = end
+
+
+def gathered(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches put together until a column has GATHERED bytes, so that equal values meet."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch[column].nbytes
+        if size >= GATHERED:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
