@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whospoke.llm import ngrams, text
+from whospoke.llm import filters, ngrams, text
 from whospoke.session import checkpoint
 
 _SCORES = ["n_words", "target_loss", "background_loss", "score"]
@@ -59,4 +59,4 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document reads like those labelled good and clean than like all."""
     docs = text.read(spark, data_dir, "documents")
     good = text.read(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return score(docs, train(docs.join(good, "doc_id", "left_semi"), docs))
+    return score(docs, train(filters.semi_join(docs, good, ["doc_id"]), docs))
