@@ -92,13 +92,15 @@ def estimate(counts: DataFrame) -> DataFrame:
     only; the total is null in the others.
 
     The highest order uses the counts, lower ones the number of different
-    characters in front.  Each order has discounts for counts of 1, 2 and more,
+    characters in front, or the counts where only a word's start can be in front.  Each order has discounts for counts of 1, 2 and more,
     from the numbers of n-grams seen once to four times.  Where too few are seen
     for that, the discounts are 0.5, 1 and 1.5.
     """
     tables = {ORDER: counts}
     for order in range(ORDER - 1, 0, -1):
-        tables[order] = tables[order + 1].groupBy("part", F.substring("gram", 2, order).alias("gram")).agg(F.count(F.lit(1)).alias("n"))
+        gram = F.substring("gram", 2, order)
+        in_front = F.when(gram.startswith(" ") & F.lit(order > 1), F.sum("n")).otherwise(F.count(F.lit(1)))
+        tables[order] = tables[order + 1].groupBy("part", gram.alias("gram")).agg(in_front.alias("n"))
     # all groups share one vocabulary: what any of them has seen, and one unseen character
     base = tables[1].select(F.lit(1.0) / (F.countDistinct("gram") + 1))
     lower, out = None, None

@@ -79,7 +79,8 @@ def language_model(docs: DataFrame) -> dict[Any, Any]:
 
 
 def _language() -> Column:
-    return F.coalesce("lang", F.lit(""))
+    """A language's group of texts; null is one of its own."""
+    return F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
 
 
 def _digest() -> Column:
@@ -117,7 +118,7 @@ def bands(measured: DataFrame) -> DataFrame:
     """
     passed = measured.where("not base_failed").dropDuplicates(["language", "digest"])
     middle = passed.groupBy("language").agg(F.percentile_approx(F.col("bits") / F.col("n_words"), 0.5).alias("middle"))
-    spread = (passed.join(middle, "language").groupBy("language", "middle")
+    spread = (passed.join(F.broadcast(middle), "language").groupBy("language", "middle")
               .agg((F.percentile_approx(F.abs(_smoothed() - F.col("middle")), 0.5) * 1.4826 * BAND).alias("width")))
     return spread.select("language", "middle", (F.col("middle") - F.col("width")).alias("low"), (F.col("middle") + F.col("width")).alias("high"))
 
@@ -133,7 +134,7 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     of its own.  Equal texts of one language get equal verdicts.
     """
     inside = _smoothed().between(F.col("low"), F.col("high"))
-    return measured.join(limits, "language", "left").withColumns({
+    return measured.join(F.broadcast(limits), "language", "left").withColumns({
         "perplexity": F.when(F.col("n_words") > 0, F.pow(F.lit(2.0), F.col("bits") / F.col("n_words"))),
         "kept": ~F.col("base_failed") & F.coalesce(inside, F.lit(False))})
 
@@ -141,12 +142,12 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, perplexity and verdict of every document."""
     docs = text.read(spark, data_dir, "documents")
-    measured = checkpoint(measure(docs, language_model(docs)))
-    return judge(measured, bands(measured)).select("row.doc_id", *_MEASURES, "base_failed", "kept", "perplexity", "language")
+    measured = checkpoint(measure(docs, language_model(docs), ("doc_id", "lang")))
+    return judge(measured, bands(measured)).select("row.doc_id", *_MEASURES, "base_failed", "kept", "perplexity", F.col("row.lang").alias("language"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass all rules, with their own columns; texts are not shuffled."""
     model = language_model(docs)
     limits = bands(checkpoint(measure(docs, model)))
-    return judge(measure(docs, model, docs.columns), F.broadcast(limits)).where("kept").select("row.*")
+    return judge(measure(docs, model, docs.columns), limits).where("kept").select("row.*")
