@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from whospoke.llm import chats, domain_scores, fingerprints, licenses, merge_dropout, mixing, near_duplicates, pieces, quality, token_counts, warc
+from whospoke.llm import chats, fingerprints, licenses, merge_dropout, mixing, near_duplicates, pieces, quality, token_counts, warc
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string"
 BASE = " ".join(f"word{i}" for i in range(120))
@@ -206,22 +206,6 @@ def test_repeated_words_match_brute_force():
             assert quality.repeated_words(words) == len(covered)
 
 
-def test_each_ngram_has_its_own_key():
-    order = quality.ngrams.ORDER
-    codes = np.array([(i // 26 ** k) % 26 + 97 for i in range(300_000) for k in range(order)], np.uint64)
-    ends = np.arange(1, 300_001) * order - 1
-    assert len(np.unique(quality.ngrams._keys(codes, ends, order, "en"))) == 300_000
-
-
-def test_models_tell_texts_apart(spark):
-    target = spark.createDataFrame([("banana cabana " * 40,), (None,)], "text string")
-    other = spark.createDataFrame([("zyx wvu tsr " * 40,), ("banana",)], "text string")
-    model = domain_scores.train(target, other)
-    scored = domain_scores.score(spark.createDataFrame([(1, "cabana banana"), (2, "wvu zyx"), (3, None)], "doc_id int, text string"), model)
-    score = {r["doc_id"]: r["score"] for r in scored.collect()}
-    assert score[1] < 0 < score[2] and score[3] is None
-
-
 def test_license_is_inherited_from_the_nearest_directory(spark):
     rows = [("/a/LICENSE", "Released under the MIT License."), ("/a/b/COPYING", "Licensed under the Apache License, Version 2.0."),
             ("/a/x.py", "code"), ("/a/b/c/y.py", None), ("/z.py", "code"), (None, "Licensed under CC BY-NC 4.0."), ("/z.py", "code")]

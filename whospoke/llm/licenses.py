@@ -100,7 +100,9 @@ def scan_licenses(files: DataFrame, keep: tuple[str, ...] = (), min_cosine: floa
     notices = read.where("digest is not null").groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.first("notice").alias("notice"))
     templates = files.sparkSession.createDataFrame(license_templates(), "license string, notice string")
     matches = match_notices(notices, templates, min_cosine)
-    own = checkpoint(read.drop("notice").join(matches, "digest", "left"))
+    held = read.drop("notice")
+    # most files have no notice: they stay out of the join, where all would meet in one task
+    own = checkpoint(held.where("digest is not null").join(matches, "digest", "left").unionByName(held.where("digest is null"), allowMissingColumns=True))
 
     licensed = own.where("is_license and license is not null").groupBy(F.col("folder").alias("above")).agg(F.max(F.struct("cosine", "license")).alias("found"))
     folders = own.where("license is null and row.path is not null").select("folder").distinct()

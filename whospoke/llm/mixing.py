@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from whospoke.llm import text
+from whospoke.session import checkpoint
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5       # words of the mix / words of all sources
@@ -77,7 +78,8 @@ def mix_sources(docs: DataFrame, keep: Sequence[str] = ("doc_id",), seed: int =
         "salt": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SALTS)),
     })
     group = ["origin", "class", "salt"]
-    groups = sized.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"), F.first("source").alias("source"))
+    # small, and read several times: the texts are scanned once for it
+    groups = checkpoint(sized.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words"), F.first("source").alias("source")))
 
     def earlier(partition: Sequence[str], order: str):
         return F.coalesce(F.sum("n").over(Window.partitionBy(*partition).orderBy(order).rowsBetween(
@@ -110,7 +112,11 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
-def repeat_documents(docs: DataFrame, number: str = "copy", **options) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with its own columns and the copy's number."""
-    mixed = mix_sources(docs, keep=docs.columns, **options)
+def repeat_documents(docs: DataFrame, number: str, **options) -> DataFrame:
+    """The mix itself: each document as often as it is taken, with its own columns and the copy's number.
+
+    A column that already has the number's name is replaced.
+    """
+    own = [x for x in docs.columns if x.lower() != number.lower()]
+    mixed = mix_sources(docs, keep=own, **options)
     return mixed.select("row", F.posexplode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias(number, "one")).select("row.*", number)
