@@ -10,6 +10,7 @@ import pytest
 
 from compare import assert_same
 from folders import data_dirs
+from whospoke.functions.text import mean_pm_std, shortest_decimal
 from whospoke.plans import catalog, evaluation, scores, turns
 
 CASES = [
@@ -69,9 +70,16 @@ def test_report_text(spark):
         assert f"* **Validation Loss:** {r['loss']!r}\n\n### Confusion\n" in r["report"]
 
 
-def test_trial_summary_text(spark):
-    data_dir = data_dirs("sf0.1")[0]
-    for r in evaluation.summarize_trials(spark, data_dir).collect():
-        assert r["accuracy_text"] == f"{r['mean_accuracy']:.3f} ± {r['std_accuracy']:.3f}"
-        if r["mean_duration"] is not None:
-            assert r["duration_text"] == f"{r['mean_duration']:.0f} ± {r['std_duration']:.0f}"
+def test_numbers_of_reports_as_text(spark):
+    rows = [(0.94, 0.007, 0.00005, 101.4), (1.0, 0.0, 93.0, 100.5), (0.8744, 0.0291, 93.7, None)]
+    made = spark.createDataFrame(rows, "mean double, std double, loss double, duration double")
+    texts = made.select(mean_pm_std(made["mean"], made["std"], 3), shortest_decimal("loss"), mean_pm_std(made["duration"], made["duration"], 0)).collect()
+    assert [tuple(r) for r in texts] == [("0.94 ± 0.007", "5e-05", "101 ± 101"), ("1.0 ± 0.0", "93.0", "100 ± 100"), ("0.874 ± 0.029", "93.7", None)]
+
+
+def test_reports_are_written_for_each_model_and_round(spark, tmp_path):
+    data_dir = data_dirs("sf0.01")[0]
+    scored = evaluation.evaluate_model(spark, data_dir, str(tmp_path / "evaluation"))
+    files = list((tmp_path / "evaluation" / "reports").glob("model_name=*/round=*/*.txt"))
+    assert len(files) == scored.count() > 0
+    assert all("## Results" in f.read_text() for f in files)

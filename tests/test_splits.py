@@ -101,3 +101,33 @@ def test_label_dictionary_is_dense_and_sorted(spark):
     rows = splits.label_dictionary(df).orderBy("label_id").collect()
     assert [r["label"] for r in rows] == ["B", "a", "b"]
     assert [r["label_id"] for r in rows] == [0, 1, 2]
+
+
+def test_saved_splits_load_from_any_path(spark, tmp_path):
+    rows = [(1, 0, 0, "c", "ann", 0, "train", "a.wav"), (1, 0, 1, "c", "ann", 0, "test", "b.wav")]
+    dataset = spark.createDataFrame(rows, "recording_id bigint, monologue_idx int, chunk_idx int, conversation_id string, label string, label_id int, split string, audio string")
+    for path in (str(tmp_path / "plain"), f"file:{tmp_path}/with_scheme"):
+        loaded = annotations.load_splits(spark, annotations.save_splits(dataset, path))
+        assert loaded.dtypes == dataset.dtypes
+        assert sorted(map(tuple, loaded.collect())) == rows
+    assert annotations.save_splits(dataset, None) is None
+    with pytest.raises(FileNotFoundError):
+        annotations.load_splits(spark, str(tmp_path / "never"))
+
+
+def test_label_coverage_and_sound_per_speaker_by_hand(spark):
+    rows = [("a", "train"), ("a", "train"), ("b", "train"), ("a", "test"), ("b", "valid")]
+    dataset = spark.createDataFrame(rows, "label string, split string")
+    assert sorted(map(tuple, splits.missing_labels(dataset).collect())) == [("test", "b"), ("valid", "a")]
+    found = {r["split"]: tuple(r)[1:] for r in splits.sound_per_label(dataset).collect()}
+    assert found == {"train": (2, 3.0, 1.0), "test": (1, 2.0, 0.0), "valid": (1, 2.0, 0.0)}
+
+
+def test_budget_sample_takes_so_many_rows(spark):
+    rows = spark.range(1000)
+    sample = splits.sample_by_budget(rows, "15-minutes", 1, ["id"])
+    assert sample.count() == sample.distinct().count() == 450
+    assert {r["id"] for r in sample.collect()} == {r["id"] for r in splits.sample_by_budget(rows.repartition(7), "15-minutes", 1, ["id"]).collect()}
+    assert splits.sample_by_budget(rows, "60-minutes", 1, ["id"]).count() == 1000
+    with pytest.raises(ValueError):
+        splits.sample_by_budget(rows.limit(449), "15-minutes", 1, ["id"])

@@ -7,62 +7,38 @@ and gives the shortest round-tripping decimal text.
 
 from __future__ import annotations
 
-import numpy as np
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 
-def _plain(x: float) -> str | None:
-    if x is None or (isinstance(x, float) and np.isnan(x)):
-        return None
-    text = repr(float(x))
-    if "e" in text or "E" in text:
-        text = np.format_float_positional(float(x), trim="-")
-    return text
+# Functions travel to the executors with their code, so nothing has to be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _fixed(x: float, decimals: int) -> str | None:
-    if x is None or (isinstance(x, float) and np.isnan(x)):
+def rounded_text(value: float | None, decimals: int) -> str | None:
+    """A number rounded half to even: whole without decimals, else without trailing zeros but with one decimal."""
+    if pd.isna(value):
         return None
-    # Python's fixed formatting rounds the exact binary value, halves to even.
-    return f"{float(x):.{decimals}f}"
-
-
-@F.pandas_udf(T.StringType())
-def _shortest(values: pd.Series) -> pd.Series:
-    return values.map(_plain)
+    text = f"{value:.{decimals}f}"
+    return repr(float(text)) if decimals else text
 
 
 def shortest_decimal(values: Column | str) -> Column:
-    """Shortest plain decimal that reads back as the same double (93.7, not 93.700)."""
-    _ship()
-    return _shortest(values)
-
-
-def _ship() -> None:
-    from pyspark.sql import SparkSession
+    """The fewest digits that read back as the same double: 93.7, 93.0 or 5e-05."""
+    @F.pandas_udf("string")
+    def shortest(numbers: pd.Series) -> pd.Series:
+        return numbers.map(lambda x: None if pd.isna(x) else repr(float(x)))
 
-    from whospoke.session import ship_package
-
-    spark = SparkSession.getActiveSession()
-    if spark is not None:
-        ship_package(spark)
-
-
-def fixed_decimals(values: Column, decimals: int) -> Column:
-    """Text with exactly ``decimals`` digits after the point."""
-    _ship()
-
-    @F.pandas_udf(T.StringType())
-    def _fmt(v: pd.Series) -> pd.Series:
-        return v.map(lambda x: _fixed(x, decimals))
-
-    return _fmt(values)
+    return shortest(values)
 
 
 def mean_pm_std(mean: Column, std: Column, decimals: int) -> Column:
-    """'mean ± std' with both rounded to ``decimals`` places."""
-    _ship()
-    return F.concat(fixed_decimals(mean, decimals), F.lit(" ± "), fixed_decimals(std, decimals))
+    """'mean ± std' with both rounded to ``decimals`` places; null when one is null."""
+    @F.pandas_udf("string")
+    def rounded(numbers: pd.Series) -> pd.Series:
+        return numbers.map(lambda x: rounded_text(x, decimals))
+
+    return F.concat(rounded(mean), F.lit(" ± "), rounded(std))

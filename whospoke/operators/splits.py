@@ -191,3 +191,10 @@ def split_counts(dataset: DataFrame, split: str = "split", label: str = "label")
     pivot = dataset.groupBy(label).pivot(split, list(SPLITS)).agg(F.count(F.lit(1)))
     return pivot.select(label, *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(f"{s}_counts")
                                  for s in SPLITS])
+
+
+def sound_per_label(dataset: DataFrame, split: str = "split", label: str = "label") -> DataFrame:
+    """Per split: number of labels, and mean and population deviation of their seconds of sound."""
+    seconds = (F.count(F.lit(1)) * float(SECONDS_PER_ROW)).alias("seconds")
+    return dataset.groupBy(split, label).agg(seconds).groupBy(split).agg(
+        F.count(F.lit(1)).alias("n_labels"), F.avg("seconds").alias("mean_seconds"), F.stddev_pop("seconds").alias("std_seconds"))

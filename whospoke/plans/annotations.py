@@ -18,7 +18,7 @@ from whospoke.functions.labels import WHITE_SPACE, clean_label
 from whospoke.functions.paths import file_stem, resolve_against
 from whospoke.operators import splits
 from whospoke.operators.upsert import current_documents
-from whospoke.session import fresh_dir, storage
+from whospoke.session import checkpoint, fresh_dir, path_exists, storage
 from whospoke.sources.gecko import monologues
 from whospoke.sources.tables import read_table
 
@@ -123,11 +123,21 @@ def name_collisions(chunks: DataFrame) -> DataFrame:
             .where(F.col("n") > 1))
 
 
-def chunk_path_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clip names that chunks of all document versions would write more than once."""
+def chunk_path_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          overwrite: bool = False) -> DataFrame:
+    """Clip names that chunks of all document versions would write more than once.
+
+    The chunk list is written only when no name is used twice, or with
+    ``overwrite``; without it, an existing target is an error.
+    """
     chunks = annotation_chunks(read_table(spark, data_dir, "annotations"),
                                read_table(spark, data_dir, "recordings"))
-    return name_collisions(chunks)
+    clashes = checkpoint(name_collisions(chunks))
+    if overwrite or clashes.isEmpty():
+        write_chunk_manifest(chunks, out_dir or fresh_dir(spark, "chunks"), overwrite)
+    elif out_dir and path_exists(out_dir):
+        raise FileExistsError(out_dir)
+    return clashes
 
 
 def write_chunk_manifest(chunks: DataFrame, path: str, overwrite: bool = False) -> None:
@@ -186,13 +196,14 @@ def holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 
 def prepare_holdout(manifest: DataFrame, seed: int, equalize: bool = False) -> DataFrame:
     """Encoded split dataset of a manifest: one row per chunk with split and label id."""
+    manifest = checkpoint(manifest)  # read for the pairs, the dictionary and the dataset
     pairs = manifest.select("conversation_id", "label").distinct()
     assignment = splits.holdout_split(pairs, seed).select("conversation_id", "split")
     dictionary = splits.label_dictionary(manifest)
     dataset = (manifest.join(assignment, on="conversation_id", how="inner")
                .transform(lambda d: splits.encode(d, dictionary)))
     if equalize:
-        dataset = splits.equalize(dataset, seed, MANIFEST_KEY)
+        dataset = splits.equalize(checkpoint(dataset), seed, MANIFEST_KEY)
     return dataset.select(*MANIFEST_KEY, "conversation_id", "label", "label_id", "split", "audio")
 
 
@@ -223,7 +234,7 @@ def save_splits(dataset: DataFrame, path: str | None) -> str | None:
 
 def load_splits(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved split dataset back with its column order; a missing path is an error."""
-    if not path or not os.path.exists(path):
+    if not path or not path_exists(path):
         raise FileNotFoundError(f"no saved splits at {path!r}")
     df = spark.read.parquet(path)
     cols = [c for c in df.columns if c != "split"] + ["split"]
@@ -248,18 +259,13 @@ def split_value_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 def audio_per_speaker(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per split: mean and population deviation over labels of audio seconds (2 s a chunk)."""
-    dataset = prepare_holdout(build_manifest(spark, data_dir), seed)
-    per_label = dataset.groupBy("split", "label").agg(
-        (F.count(F.lit(1)) * F.lit(float(splits.SECONDS_PER_ROW))).alias("seconds"))
-    return per_label.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n_labels"), F.avg("seconds").alias("mean_seconds"),
-        F.stddev_pop("seconds").alias("std_seconds"))
+    return splits.sound_per_label(prepare_holdout(build_manifest(spark, data_dir), seed))
 
 
 def equalize_labels(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each split's labels sampled down to the split's smallest label count."""
     dataset = prepare_holdout(build_manifest(spark, data_dir), seed)
-    return splits.equalize(dataset, seed, MANIFEST_KEY).select(*MANIFEST_KEY, "label", "split")
+    return splits.equalize(checkpoint(dataset), seed, MANIFEST_KEY).select(*MANIFEST_KEY, "label", "split")
 
 
 # Expected results of the jobs above, written as DuckDB SQL for tests.

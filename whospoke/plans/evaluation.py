@@ -29,13 +29,22 @@ def predict_labels_from_logits(spark: SparkSession, data_dir: str) -> DataFrame:
                           "pred_scores", "known_label")
 
 
-def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, weighted precision and recall and log loss per model and round."""
     counts = metrics.class_counts(_counted(spark, data_dir), metrics.EVAL_KEY)
     return metrics.weighted_scores(counts, metrics.EVAL_KEY).select(
         "model_name", "round", "n", "accuracy", "precision", "recall", "loss")
 
 
+def evaluate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score every model and round; write the scores as a table and one report file for each."""
+    target = out_dir or fresh_dir(spark, "evaluation")
+    round_scores(spark, data_dir).write.parquet(f"{target}/scores")
+    scores = spark.read.parquet(f"{target}/scores")
+    write_reports(eval_reports(scores), f"{target}/reports")
+    return scores
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted precision and recall per model over all rounds."""
     counts = metrics.class_counts(_counted(spark, data_dir), ["model_name"])
@@ -45,7 +54,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean clipped negative log probability of the true class per model and round."""
-    return evaluate_model(spark, data_dir).select("model_name", "round", "n", "loss")
+    return round_scores(spark, data_dir).select("model_name", "round", "n", "loss")
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +70,7 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_round_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's best round by accuracy (then loss, then round)."""
-    return metrics.best_round(evaluate_model(spark, data_dir))
+    return metrics.best_round(round_scores(spark, data_dir))
 
 
 def eval_reports(evaluation: DataFrame) -> DataFrame:
@@ -86,9 +95,8 @@ def write_reports(reports: DataFrame, path: str) -> None:
 
 def write_eval_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Evaluate every model and round, write its report file and return the reports."""
-    reports = eval_reports(evaluate_model(spark, data_dir))
-    write_reports(reports, out_dir or fresh_dir(spark, "eval_reports"))
-    return reports
+    target = out_dir or fresh_dir(spark, "evaluation")
+    return eval_reports(evaluate_model(spark, data_dir, target))
 
 
 def summarize_trials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -43,7 +43,7 @@ def train_speaker_classifier(spark: SparkSession, data_dir: str, seed: int = DEF
     """Fit on the training recordings, save the model, write and return held-out predictions."""
     rows = _rows(spark, data_dir, seed)
     model = classifier.fit(rows.where(~F.col("held_out")), seed)
-    target = out_dir or shared_dir(spark, "speaker_model", data_key(data_dir), f"seed={seed}")
+    target = out_dir or fresh_dir(spark, "speaker_model")
     model.save(os.path.join(target, "model"))
     preds = _held_out_predictions(model, rows)
     preds.write.mode("overwrite").parquet(os.path.join(target, "held_out_predictions"))
@@ -137,7 +137,7 @@ def save_load_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
     """Train, save, reload, and compare the two models' held-out predictions row by row."""
     rows = _rows(spark, data_dir, seed)
     model = classifier.fit(rows.where(~F.col("held_out")), seed)
-    path = shared_dir(spark, "saved_model", data_key(data_dir), f"seed={seed}")
+    path = fresh_dir(spark, "saved_model")
     model.save(path)
     again = classifier.SpeakerModel.load(spark, path)
     before = _held_out_predictions(model, rows)
@@ -191,7 +191,7 @@ def learning_curve_all_sizes(spark: SparkSession, data_dir: str, trials: int = T
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    target = shared_dir(spark, "learning_curve", data_key(data_dir))
+    target = fresh_dir(spark, "learning_curve")
     summary = summarize(out)
     summary.write.mode("overwrite").parquet(target)
     rows.unpersist()

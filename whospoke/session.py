@@ -44,12 +44,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a private one only when unset.
 
     On a cluster the folder named by ``spark.checkpoint.dir`` is shared by all
-    executors and is the only place jobs write intermediate tables.  A local
-    folder is created only when the session names none (tests, laptops).
+    executors and is the only place jobs write intermediate tables.  Where a
+    session names none, one that runs on this machine alone gets a temporary
+    folder; any other raises, since executors couldn't read such a folder.
     """
     sc = spark.sparkContext
     current = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="whospoke-checkpoints-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
@@ -102,37 +105,3 @@ def checkpoint(df: DataFrame, eager: bool = True) -> DataFrame:
 
 def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-__all__ = ["build_session", "ensure_checkpoint_dir", "shared_dir", "fresh_dir", "storage", "path_exists", "checkpoint",
-           "ship_package"]
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per Spark context).
-
-    Jobs with Python UDFs call this before running.  The package is zipped into
-    the shared folder and added with ``addPyFile``, which copies it to every
-    executor, so nothing has to be installed on the cluster.
-    """
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark, "pyfiles", app))
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "whospoke.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, names in os.walk(pkg_dir):
-            for name in names:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)

@@ -40,10 +40,12 @@ def monologues(documents: DataFrame) -> DataFrame:
     )
 
 
-def read_gecko_json(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read Gecko JSON files (one document per file) with the explicit schema.
+def read_gecko_json(spark: SparkSession, root: str, keys: T.StructType | None = None) -> DataFrame:
+    """Read annotation files (one document each) with the explicit schema.
 
-    Returns ``annotation_file`` (the file path) and ``monologues``.
+    Returns ``annotation_file`` (the file path), ``monologues`` and the ``keys``
+    that the folders name, as in ``recording_id=7``.
     """
-    return (spark.read.schema(GECKO_JSON).option("multiLine", "true").json(paths)
-            .select(F.col("_metadata.file_path").alias("annotation_file"), "monologues"))
+    folders = list(keys or [])
+    return (spark.read.schema(T.StructType([*GECKO_JSON, *folders])).option("multiLine", "true").json(root)
+            .select(*(x.name for x in folders), F.col("_metadata.file_path").alias("annotation_file"), "monologues"))

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from whospoke.session import storage
+
 SPEAKERS = T.StructType([
     T.StructField("speaker_id", T.LongType()),
     T.StructField("label", T.StringType()),
@@ -121,6 +123,13 @@ CHECKPOINTS = T.StructType([
     T.StructField("complete", T.BooleanType()),
 ])
 
+CLIP_AUDIO = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("sample_rate", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()),
+    T.StructField("samples", T.ArrayType(T.IntegerType())),
+])
+
 CLIP_FILES = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -141,6 +150,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "trial_runs": TRIAL_RUNS,
     "checkpoints": CHECKPOINTS,
     "clip_files": CLIP_FILES,
+    "clip_audio": CLIP_AUDIO,
 }
 
 
@@ -162,7 +172,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(data_dir, name)
-    if os.path.isfile(path):
+    fs, where = storage(path)
+    if fs.exists(where) and fs.getFileStatus(where).isFile():
         # A single-file table: watch its folder and pick the file by name.
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
