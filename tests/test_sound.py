@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from folders import data_dirs
 from whospoke.operators import waveforms
 from whospoke.plans import sound
+from whospoke.session import LONG_ROWS
 from whospoke.sources import sound_files
 
 SOUND = "file_id bigint, sample_rate int, channels int, samples array<int>"
@@ -43,6 +45,16 @@ def test_nothing_is_written_over_other_files(spark, tmp_path):
         sound_files.write_sound(made, str(tmp_path / "file"))
 
 
+def test_long_sound_is_decoded_few_rows_at_a_time(spark, tmp_path):
+    spark.createDataFrame([(i, 8000, 1, [i] * 9) for i in range(3 * LONG_ROWS)], SOUND).coalesce(1).write.parquet(str(tmp_path / "clip_audio.parquet"))
+    found = sound.read_table(spark, str(tmp_path), "clip_audio")
+    assert sorted(map(tuple, found.collect())) == [(i, 8000, 1, [i] * 9) for i in range(3 * LONG_ROWS)]
+    node = found._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "ColumnarToRow":
+        node = node.children().head()
+    assert node.metrics().apply("numInputBatches").value() == 3
+
+
 @pytest.mark.parametrize("data_dir", data_dirs("odd"))
 def test_chunk_files_hold_their_part_of_the_clip(spark, data_dir):
     clips = {r["file_id"]: r for r in sound.clip_sound(spark, data_dir).collect()}
@@ -58,6 +70,12 @@ def test_chunk_files_hold_their_part_of_the_clip(spark, data_dir):
     assert rows and {tuple(r)[:2]: tuple(r)[2:] for r in rows} == expected
 
 
+def test_workers_take_a_bounded_number_of_samples():
+    sizes = [1, waveforms.PART // 2, waveforms.PART // 2, 0, waveforms.PART + 5, 3]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array([np.zeros(n, np.int8) for n in sizes], pa.list_(pa.int8()))], names=["file_id", "samples"])
+    assert [x["file_id"].to_pylist() for x in waveforms.in_parts([batch])] == [[0, 1], [2, 3], [4], [5]]
+
+
 def test_slices_equal_array_slices(spark):
     made = spark.createDataFrame([(1, 1000, 2, noise(1001)), (2, 1000, 1, [3])], SOUND)
     mono = waveforms.mono(waveforms.readable(made))
