@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from folders import data_dirs
-from whospoke.operators import timeline
+from whospoke.operators import scoring, timeline
 from whospoke.plans import scores
 
 CASES = [
@@ -36,3 +36,10 @@ def test_turn_taking_by_hand(spark):
     segments = spark.createDataFrame([(1, "m", *r) for r in rows], "recording_id bigint, model_name string, start_ms bigint, end_ms bigint, label string")
     found = {tuple(r) for r in timeline.turn_changes(segments).collect()}
     assert found == {("m", "a", "b", 1, 1, None), ("m", "b", "a", 1, 0, 50.0), ("m", "c", "d", 1, 0, 2_000_000.0)}
+
+
+def test_tasks_aggregate_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "TASK_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id div 500 recording_id", "string(id div 250) model_name", "int(id / 2) turn_idx", "0 chunk_idx", "0L start_ms", "9L end_ms", "string(id % 2) label", "0.5D score")
+    means = scoring.turn_label_means(rows)
+    assert means.rdd.getNumPartitions() == 11 and means.count() == 1000
