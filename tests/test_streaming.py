@@ -63,6 +63,15 @@ def test_timeline_survives_a_stop_between_append_and_snapshot(spark, tmp_path):
     assert sorted(map(tuple, timeline.latest(spark).collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_first_rows_of_a_table_are_written_once(spark, tmp_path):
+    """Without earlier rows to compare with, nothing is kept beside the table."""
+    kept = lambda: {x for _, folders, _ in os.walk(spark.sparkContext.getCheckpointDir().removeprefix("file:")) for x in folders if x.startswith("rdd-")}
+    before, rows = kept(), spark.range(9).union(spark.range(5))
+    assert append_new(rows, str(tmp_path / "t"), ["id"]).count() == 9 and kept() <= before
+    assert append_new(spark.range(12), str(tmp_path / "t"), ["id"]).count() == 3
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 12
+
+
 def test_applying_a_batch_again_changes_nothing(spark, tmp_path):
     """Both merged tables stay the same when their batches are applied twice."""
     data_dir = data_dirs("odd")[0]

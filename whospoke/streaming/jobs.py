@@ -180,11 +180,13 @@ def diarize_timeline_into(root: str):
     def merge(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         rows = batch.where(F.col("turn_idx").isNotNull() & F.col("score").isNotNull())
-        added = append_new(rows, scores, SCORE_KEY)
+        begun = exists(scores)
+        stored = append_new(rows, scores, SCORE_KEY)  # all there is after the first batch
         # from the batch, not the rows added: a batch replayed after a stop adds none
         touched = rows.select("recording_id", "model_name").distinct()
-        stored = spark.read.parquet(scores) if exists(scores) else added
-        fresh = diarize_timeline(stored.join(touched, ["recording_id", "model_name"], "left_semi"))
+        if begun:
+            stored = spark.read.parquet(scores).join(touched, ["recording_id", "model_name"], "left_semi")
+        fresh = diarize_timeline(stored)
         prev = timeline.latest(spark, before=epoch)
         if prev is not None:
             fresh = prev.join(touched, ["recording_id", "model_name"], "left_anti").unionByName(fresh)

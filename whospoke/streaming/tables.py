@@ -41,8 +41,10 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     fresh = rows.dropDuplicates(list(key))
-    if exists(path):
-        fresh = fresh.join(spark.read.parquet(path).select(*key), on=list(key), how="left_anti")
+    if not exists(path):  # nothing to compare with, so the rows can be written at once
+        fresh.write.mode("append").parquet(path)
+        return spark.read.parquet(path)
+    fresh = fresh.join(spark.read.parquet(path).select(*key), on=list(key), how="left_anti")
     # Materialise the new rows in the reliable checkpoint folder before the
     # table changes: recomputing them afterwards (say, after losing an
     # executor) would anti-join against the grown table and find nothing.
