@@ -102,6 +102,30 @@ def test_resampling_equals_direct_convolution_for_any_block_size(spark, rate):
         assert np.concatenate([r["samples"] for r in blocks]) == pytest.approx(np.array(expected), abs=1e-9)
 
 
+def test_a_block_is_resampled_without_its_neighbours(spark):
+    made = spark.createDataFrame([(1, 8000, [x / 32768 for x in noise(900)])], "file_id bigint, sample_rate int, samples array<double>")
+    blocks = waveforms.to_blocks(made, 300)
+    whole = {r["start"]: r["samples"] for r in waveforms.resample(blocks, 300).collect()}
+    alone = waveforms.resample(blocks.where("block = 1"), 300).collect()
+    assert [r["start"] for r in alone] == [600] and alone[0]["samples"] == pytest.approx(whole[600])
+
+
+def test_pieces_inside_a_block_send_no_samples(spark):
+    x = np.array(noise(250)) / 32768
+    blocks = spark.createDataFrame([(1, a, x[a:b].tolist()) for a, b in ((0, 130), (130, 250))], "file_id bigint, start bigint, samples array<double>")
+    found = waveforms.of_pieces(blocks, 50, lambda part: part[:1] + len(part), 10)
+    assert {r["chunk_idx"]: (r["n_frames"], r["value"]) for r in found.collect()} == {i: (50, [x[50 * i] + 50]) for i in range(5)}
+    rows = waveforms.cut_pieces(blocks, 50, lambda part: part[:1]).collect()
+    assert sorted((r["chunk_idx"], len(r["samples"])) for r in rows if r["samples"] is not None) == [(2, 20), (2, 30)]
+
+
+def test_tasks_take_a_bounded_number_of_clips(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sound, "TASK_CLIPS", 10)
+    spark.createDataFrame([(i, 8000, 1, [i]) for i in range(45)], SOUND).coalesce(1).write.parquet(str(tmp_path / "clip_audio.parquet"))
+    clips = sound.mono_clips(spark, str(tmp_path))
+    assert clips.rdd.getNumPartitions() == 5 and clips.count() == 45
+
+
 def test_model_input_is_normalised_then_filled_up(spark):
     rows = [(1, 0, [1.0, 2.0, 3.0, 6.0]), (2, 0, [0.5] * 3), (3, 0, [1.0] * 20_000), (3, 20_000, [-1.0] * 20_000)]
     found = {r["file_id"]: r for r in waveforms.fixed_length(spark.createDataFrame(rows, "file_id bigint, start bigint, samples array<double>")).collect()}
