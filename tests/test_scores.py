@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from folders import data_dirs
-from whospoke.operators import scoring, timeline
+from whospoke.operators import runs, scoring, timeline
 from whospoke.plans import scores
 
 CASES = [
@@ -43,3 +43,10 @@ def test_tasks_aggregate_a_bounded_number_of_rows(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("id div 500 recording_id", "string(id div 250) model_name", "int(id / 2) turn_idx", "0 chunk_idx", "0L start_ms", "9L end_ms", "string(id % 2) label", "0.5D score")
     means = scoring.turn_label_means(rows)
     assert means.rdd.getNumPartitions() == 11 and means.count() == 1000
+
+
+def test_tasks_order_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(runs, "TASK_ROWS", 100)
+    rows = spark.range(1000).selectExpr("id div 10 recording_id", "id % 10 start_ms", "id % 10 + 1 end_ms", "'a' label")
+    found = runs.with_previous(rows, ["recording_id"], ["start_ms"], [])
+    assert found.rdd.getNumPartitions() == 11 and found.where("_prev is null").count() == 100
