@@ -57,6 +57,18 @@ def test_word_bits_match_a_plain_model(spark):
         assert ngrams.word_bits(model, part, [w.encode() for w in words]).tolist() == pytest.approx([bits(part, w) for w in words], rel=1e-5)
 
 
+def test_few_words_are_cut_into_ngrams_at_once(monkeypatch):
+    words = Counter({b"abab": 2, b"ab": 3, b"cab": 1, b"b": 5, b"ba": 1})
+
+    def total():
+        batches = list(ngrams.cut_words("x", words))
+        return len(batches), sum((Counter(dict(zip(b["gram"].to_pylist(), b["n"].to_pylist(), strict=True))) for b in batches), Counter())
+
+    at_once = total()
+    monkeypatch.setattr(ngrams, "_CUT", 2)
+    assert at_once[0] == 1 and total() == (3, at_once[1])
+
+
 def test_models_tell_texts_apart(spark):
     target = spark.createDataFrame([("banana cabana " * 40,), (None,)], "text string")
     other = spark.createDataFrame([("zyx wvu tsr " * 40,), ("banana",)], "text string")

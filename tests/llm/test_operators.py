@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,6 +187,15 @@ def test_basic_quality_counts():
     assert quality.measure_text(None, []) == (0, 0, 0, 0, 0)
 
 
+def test_few_texts_are_measured_at_once(spark):
+    value = "one two three " * (quality.text.SLICE // 20)
+    model = quality.language_model(spark.createDataFrame([("one two", "en")], "text string, lang string"))
+    batch = pa.RecordBatch.from_arrays([pa.array([value, value, None, value]), pa.array(["=en"] * 4)], names=["text", "part"])
+    found = [x.field("n_words").to_pylist() for x in quality.measure_batches(iter([batch]), model)]
+    n = len(value.split())
+    assert found == [[n], [n, 0], [n]]
+
+
 def test_copies_of_one_text_leave_the_others_in_the_band(spark):
     # Made-up texts of one vocabulary; one of them is repeated until it fills two thirds of the rows.
     pick = random.Random(4)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -24,10 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from whospoke.llm.text import slices
 from whospoke.session import checkpoint
 
 ORDER = 5
 _HELD = 300_000  # distinct words that a task sums up before it passes their n-grams on
+_CUT = 50_000    # words that are cut into n-grams at once, which takes some hundred bytes a word
 TEXTS = 2_000    # texts whose new words are worked out at once
 _GRAMS = "part string, gram string, n bigint"
 
@@ -37,7 +40,7 @@ def split(text: str | None) -> list[bytes]:
     return text.encode().split() if text else []
 
 
-def _padded(words: list[bytes]) -> tuple[str, np.ndarray, np.ndarray]:
+def _padded(words: Sequence[bytes]) -> tuple[str, np.ndarray, np.ndarray]:
     """All words with spaces around them, their characters, and where an n-gram ends."""
     pad = b" " * (ORDER - 1)
     joined = (pad + (b" " + pad).join(words) + b" ").decode()
@@ -55,25 +58,31 @@ def _keys(codes: np.ndarray, ends: np.ndarray, order: int, part: str, skip_last:
     return key
 
 
+def cut_words(part: str, counts: Counter) -> Iterator[pa.RecordBatch]:
+    """(part, gram, n) of counted words, for _CUT of them at a time."""
+    for some in batched(counts.items(), _CUT):
+        words, times = zip(*some, strict=True)
+        joined, codes, ends = _padded(words)
+        key = np.zeros(len(ends), np.uint64)
+        for back in range(ORDER):
+            key = (key ^ codes[ends - back]) * np.uint64(0xFF51AFD7ED558CCD)
+            key ^= key >> np.uint64(32)
+        lengths = np.diff(np.flatnonzero(np.r_[True, (codes[ends] == 32)[:-1], True]))
+        _, first, group = np.unique(key, return_index=True, return_inverse=True)
+        n = np.bincount(group, weights=np.repeat(np.array(times), lengths)).astype(np.int64)
+        grams = [joined[i - ORDER + 1:i + 1] for i in ends[first].tolist()]
+        yield pa.RecordBatch.from_arrays([pa.array([part] * len(n)), pa.array(grams), pa.array(n)], names=["part", "gram", "n"])
+
+
 def gram_counts(texts: DataFrame) -> DataFrame:
     """(part, gram, n) over all words of the string columns (part, text)."""
     def counted(words: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
         for part, counts in words.items():
-            joined, codes, ends = _padded(list(counts))
-            key = np.zeros(len(ends), np.uint64)
-            for back in range(ORDER):
-                key = (key ^ codes[ends - back]) * np.uint64(0xFF51AFD7ED558CCD)
-                key ^= key >> np.uint64(32)
-            lengths = np.diff(np.flatnonzero(np.r_[True, (codes[ends] == 32)[:-1], True]))
-            weight = np.repeat(np.fromiter(counts.values(), np.int64), lengths)
-            _, first, group = np.unique(key, return_index=True, return_inverse=True)
-            n = np.bincount(group, weights=weight).astype(np.int64)
-            grams = [joined[i - ORDER + 1:i + 1] for i in ends[first].tolist()]
-            yield pa.RecordBatch.from_arrays([pa.array([part] * len(n)), pa.array(grams), pa.array(n)], names=["part", "gram", "n"])
+            yield from cut_words(part, counts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
-        for batch in batches:
+        for batch in slices(batches, "text"):
             for part, text in zip(batch["part"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 if found := split(text):
                     words[part].update(found)

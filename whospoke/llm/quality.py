@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,24 +87,27 @@ def _digest() -> Column:
     return F.unhex(F.md5("text"))
 
 
+def measure_batches(batches: Iterator[pa.RecordBatch], model: dict[Any, Any]) -> Iterator[pa.StructArray]:
+    """The counts and bits of the texts (text, part), worked out for few texts at a time since their words take far more memory."""
+    models: dict[str, ngrams.WordBits] = {}
+    for batch in text.slices(batches, "text"):
+        texts, languages = batch["text"].to_pylist(), batch["part"].to_pylist()
+        split = [ngrams.split(x) for x in texts]
+        for language in set(languages):
+            known = models.setdefault(language, ngrams.WordBits(model, language))
+            known.learn([x for x, y in zip(split, languages, strict=True) if y == language])
+        counts = zip(*(measure_text(value, words) for value, words in zip(texts, split, strict=True)), strict=True)
+        bits = [float(models[language].of(words)) for words, language in zip(split, languages, strict=True)]
+        yield pa.StructArray.from_arrays([*(pa.array(x, pa.int64()) for x in counts), pa.array(bits, pa.float64())], names=[*_MEASURES, "bits"])
+
+
 def measure(docs: DataFrame, model: dict[Any, Any], keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """row (a struct of the ``keep`` columns), language, the text's digest, the counts, bits and base_failed."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(", ".join(f"{x} bigint" for x in _MEASURES) + ", bits double")
-    def measured(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        models: dict[str, ngrams.WordBits] = {}
-        for texts, languages in batches:
-            rows = []
-            for at in range(0, len(texts), ngrams.TEXTS):
-                part = slice(at, at + ngrams.TEXTS)
-                split = [ngrams.split(x) for x in texts[part]]
-                for language in set(languages[part]):
-                    model = models.setdefault(language, ngrams.WordBits(shared.value, language))
-                    model.learn([x for x, y in zip(split, languages[part], strict=True) if y == language])
-                rows += [(*measure_text(value, words), models[language].of(words))
-                         for value, words, language in zip(texts[part], split, languages[part], strict=True)]
-            yield pd.DataFrame(rows, columns=[*_MEASURES, "bits"])
+    @F.arrow_udf(", ".join(f"{x} bigint" for x in _MEASURES) + ", bits double")
+    def measured(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return measure_batches((pa.RecordBatch.from_arrays(list(x), names=["text", "part"]) for x in columns), shared.value)
 
     out = docs.select(F.struct(*keep).alias("row"), _language().alias("language"), _digest().alias("digest"), measured("text", _language()).alias("m"))
     few, repeats = F.col("m.n_words") < MIN_WORDS, 100 * F.col("m.n_repeat_words") > MAX_REPEATED * F.col("m.n_words")
