@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,17 @@ def test_one_row_of_each_group_stays(spark, docs):
     assert kept == Counter({1: 1, 4: 1, 5: 1, 6: 1, 7: 1, None: 2})
 
 
+def test_remembered_hashes_of_words_take_little_memory():
+    value = " ".join(f"word{i}" for i in range(300_000))
+    near_duplicates.shingles("warm up", 3, near_duplicates._Hashes())
+    hashes = near_duplicates._Hashes()
+    tracemalloc.start()
+    near_duplicates.shingles(value, 3, hashes)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 15e6
+
+
 def test_mix_takes_the_targets(spark):
     rows = [(i, "w " * (i % 9 + 1), None if i % 3 == 0 else "s" + str(i % 3)) for i in range(3000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))

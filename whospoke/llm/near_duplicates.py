@@ -34,7 +34,7 @@ BANDS, ROWS = 36, 6   # a pair of similarity 0.8 shares no band once in 50,000 c
 BATCH = 24            # values of a signature compared at once
 MISS = 1e-6           # probability at which a candidate pair is given up
 BLOCK_NODES, BLOCK_BYTES = 256, 8 << 20   # nodes and bytes of text that a block holds, on average
-_HELD = 300_000       # words whose hashes a task remembers
+_HELD = 50_000        # words whose hashes a task remembers; most others don't come again soon
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _SIGNED = "doc_id bigint, n_shingles bigint, set_key binary, signature binary, bands array<bigint>"
 
@@ -78,7 +78,7 @@ def sign(docs: DataFrame, width: int) -> DataFrame:
         import xxhash
 
         hashes = _Hashes()
-        for batch in batches:
+        for batch in text.slices(batches, "text"):
             sizes, keys, signatures, bands = [], [], [], []
             for value in batch["text"]:
                 found = shingles(value.as_py(), width, hashes)
@@ -148,12 +148,12 @@ def verify(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, per
             out[may_link(_matrix(a, len(a)), _matrix(b, len(b)), n_a.to_numpy(), n_b.to_numpy(), percent, least)] = True
             yield pd.Series(out)
 
-    @F.pandas_udf("boolean")
-    def linked(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("boolean")
+    def linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         hashes = _Hashes()
         sets = lru_cache(32)(lambda value: shingles(value, width, hashes))
-        for a, b in batches:
-            yield pd.Series([similar(x, y, percent) for x, y in zip(map(sets, a), map(sets, b), strict=True)], dtype=bool)
+        for a, b in batches:  # texts are taken out one by one, not copied all at once
+            yield pa.array([similar(sets(x.as_py()), sets(y.as_py()), percent) for x, y in zip(a, b, strict=True)], pa.bool_())
 
     def side(table: DataFrame, end: str) -> DataFrame:
         return table.select(*(F.col(c).alias(end if c == "node" else f"{end}_{c}") for c in table.columns))
@@ -210,7 +210,7 @@ def search_blocks(placed: DataFrame, nodes: DataFrame, width: int, percent: int)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, at, waiting, block = _Hashes(), None, [], None
-        for batch in batches:
+        for batch in text.slices(batches, "text"):
             found = []
             for row in batch.to_pylist():
                 if row["block"] != at:
